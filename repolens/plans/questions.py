@@ -16,7 +16,7 @@ from repolens.functions.frames import valid_records
 from repolens.functions.time import DEFAULT_AS_OF, last_hours
 from repolens.plans.languages import top_k_per_group
 from repolens.schemas import COMMIT, LANGUAGE, QUESTION_NAMES
-from repolens.session import use_utc
+from repolens.session import use_utc, work_dir
 from repolens.sources.topics import read_topic
 
 
@@ -38,6 +38,7 @@ def topic_inputs(spark: SparkSession, root: str, languages: bool = True):
     """Decoded commit (and language) rows, materialised once in the shared
     checkpoint folder so that several questions reuse one decode."""
     use_utc(spark)
+    work_dir(spark)
     rows = commit_rows(read_topic(spark, "commits", root=root, stream=False)).checkpoint()
     if not languages:
         return rows, None

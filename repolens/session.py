@@ -59,10 +59,13 @@ def run_database(spark: SparkSession, name: str) -> str:
     return db
 
 
-def local_session(cores: int = 8, app: str = "repolens") -> SparkSession:
+def local_session(cores: int = 8, app: str = "repolens", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session configured the way the library expects."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))

@@ -12,11 +12,13 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=8, app="repolens-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="repolens-test-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    scratch = tempfile.mkdtemp(prefix="repolens-test-")
+    s = local_session(
+        cores=8,
+        app="repolens-tests",
+        conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.checkpoint.dir": f"{scratch}/work"},
+    )
+    s.sparkContext.setCheckpointDir(f"{scratch}/work")
     yield s
 
 
