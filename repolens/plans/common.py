@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repolens.functions.text import normalized_author
 from repolens.operators.reshape import languages_to_map
-from repolens.session import use_utc
+from repolens.session import ship_package, use_utc
 from repolens.sources.tables import read_table
 
 
@@ -25,6 +25,7 @@ def dated_commits(commits: DataFrame) -> DataFrame:
 
 def author_of(commits: DataFrame) -> DataFrame:
     """Adds ``author_norm``: trimmed, NFC, case kept; null when empty."""
+    ship_package(commits.sparkSession)
     return commits.withColumn("author_norm", normalized_author(F.col("author.name")))
 
 

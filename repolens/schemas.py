@@ -84,3 +84,26 @@ QUESTION_NAMES = (
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
+
+
+def _spark_type(name: str):
+    from pyspark.sql import types as T
+
+    return {
+        "string": T.StringType(),
+        "int": T.IntegerType(),
+        "bigint": T.LongType(),
+        "timestamp": T.TimestampType(),
+        "boolean": T.BooleanType(),
+        "double": T.DoubleType(),
+        "array<string>": T.ArrayType(T.StringType()),
+        "map<string,bigint>": T.MapType(T.StringType(), T.LongType()),
+    }[name]
+
+
+def struct_of(*fields: tuple[str, str]):
+    """A nullable StructType from (name, type name) pairs, usable before a
+    session exists (unlike parsing a DDL string)."""
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField(n, _spark_type(t), True) for n, t in fields])

@@ -68,6 +68,7 @@ def local_session(cores: int = 8, app: str = "repolens", conf: dict[str, str] |
         builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -76,3 +77,27 @@ def local_session(cores: int = 8, app: str = "repolens", conf: dict[str, str] |
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED_CONF = "spark.repolens.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python inside tasks (the Avro payload decoder, Unicode
+    normalisation) need the package on every executor. It is zipped once
+    per session into the shared work folder and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        f"{target}/repolens", "zip", root_dir=os.path.dirname(package_dir), base_dir="repolens"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, archive)
