@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def _strip_nfc(names: pd.Series) -> pd.Series:
+def _strip_nfc_batch(names: pd.Series) -> pd.Series:
     def one(s):
         if s is None:
             return None
@@ -23,6 +22,11 @@ def _strip_nfc(names: pd.Series) -> pd.Series:
     return names.map(one, na_action="ignore")
 
 
+# Marked nondeterministic only so that the optimizer never copies the call
+# into a pushed-down filter, which would run the Python step twice.
+_strip_nfc = F.pandas_udf(_strip_nfc_batch, T.StringType()).asNondeterministic()
+
+
 def normalized_author(name) -> Column:
     """Author name with surrounding white space removed and Unicode NFC
     applied, case kept; null when the result is empty.
@@ -34,7 +38,9 @@ def normalized_author(name) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     ascii_trimmed = F.regexp_replace(c, r"^[\t\n\x0B\f\r\x1C-\x1F ]+|[\t\n\x0B\f\r\x1C-\x1F ]+$", "")
     is_ascii = ~c.rlike(r"[^\x00-\x7F]")
-    return F.when(is_ascii, F.nullif(ascii_trimmed, F.lit(""))).otherwise(_strip_nfc(c))
+    # Python sees null for ASCII names, so only non-ASCII text crosses over.
+    non_ascii = _strip_nfc(F.when(~is_ascii, c))
+    return F.when(is_ascii, F.nullif(ascii_trimmed, F.lit(""))).otherwise(non_ascii)
 
 
 def valid_utf8_text(value) -> Column:

@@ -38,17 +38,16 @@ def _distinct_count(df: DataFrame, keys: list[str], value: str, out: str) -> Dat
 
 def daily_commit_activity(commits: DataFrame) -> DataFrame:
     rows = author_of(dated_commits(commits)).withColumn("day", utc_date("seconds"))
-    days = rows.select("day").distinct()
+    # ``commit`` is never null, so the commit counts name every day.
     n_commits = _distinct_count(rows, ["day"], "commit", "n_commits")
     n_authors = _distinct_count(rows, ["day"], "author_norm", "n_authors")
     n_repos = _distinct_count(repo_rows(rows), ["day"], "repo", "n_repos")
     return (
-        days.join(n_commits, "day", "left")
-        .join(n_authors, "day", "left")
+        n_commits.join(n_authors, "day", "left")
         .join(n_repos, "day", "left")
         .select(
             "day",
-            F.coalesce("n_commits", F.lit(0)).alias("n_commits"),
+            "n_commits",
             F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
             F.coalesce("n_repos", F.lit(0)).alias("n_repos"),
         )

@@ -9,7 +9,8 @@ from repolens.functions.avro import encode_message, null_fields
 from repolens.functions.time import RANGE_2022, RANGE_BACKFILL, epoch_seconds, filter_time_range, utc_date
 from repolens.plans.common import source
 from repolens.schemas import COMMIT
-from repolens.session import run_database, run_dir, work_dir
+from repolens.operators.paging import TOP_K_LIMIT, number_rows
+from repolens.session import run_database, run_dir
 from repolens.sinks.topics import publish_topic
 
 GIB = 1 << 30
@@ -113,7 +114,7 @@ def commit_page_of(rows: DataFrame, limit: int = 1000, offset: int = 0) -> DataF
 def commit_page(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """One page of backfill commits ordered by author time, then hash."""
     rows = backfill_rows(source(spark, root, "source_commits"))
-    if offset + limit > 1_000_000:
+    if offset + limit > TOP_K_LIMIT:
         numbered = number_rows(rows, ["seconds", "commit"])
         return numbered.where(F.col("position").between(offset + 1, offset + limit)).select(
             "repo_name", "commit", "author_name", "seconds"
@@ -127,31 +128,6 @@ WHERE author.date.seconds BETWEEN 1104537600 AND 1483142400 ORDER BY seconds, "c
 """
 
 
-def number_rows(rows: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Add a 1-based global ``position`` in ``order`` without a single-task sort.
-
-    Rows are range-partitioned and sorted within partitions; each row's
-    index inside its partition plus the row counts of all earlier
-    partitions (a table with one row per partition) gives its position.
-    The numbered rows are checkpointed so both passes see the same split.
-    """
-    spark = rows.sparkSession
-    work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
-    ).checkpoint()
-    tagged = tagged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    # ``starts`` has one row per partition, a bound set by the job itself.
-    return tagged.join(F.broadcast(starts), "_pid").withColumn(
-        "position", F.col("_start") + F.col("_local") + 1
-    ).drop("_pid", "_local", "_start")
-
-
 def paginate(rows: DataFrame, page_size: int = 1000) -> DataFrame:
     numbered = number_rows(rows, ["seconds", "commit"])
     return numbered.withColumn("page", F.floor((F.col("position") - 1) / F.lit(page_size)).cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.operators.paging import window_of
 from repolens.schemas import QUESTION_NAMES
 from repolens.session import use_utc
 from repolens.sources.tables import read_table
@@ -39,11 +40,10 @@ def preview(df: DataFrame, order_by: list[str], num_rows: int = 5, start_index:
             columns: list[str] | None = None) -> DataFrame:
     """Rows ``start_index`` .. ``start_index + num_rows - 1`` in key order.
 
-    Chosen columns keep table order; unknown names are ignored. Planned as a
-    top-k (each task keeps at most ``start_index + num_rows`` rows), which is
-    what a preview window needs.
+    Chosen columns keep table order; unknown names are ignored. A shallow
+    window is a top-k; a deep one numbers the rows in a distributed pass.
     """
-    page = df.orderBy(*order_by).offset(start_index).limit(num_rows)
+    page = window_of(df, order_by, start_index, num_rows)
     if columns is not None:
         wanted = set(columns)
         page = page.select(*[c for c in df.columns if c in wanted])

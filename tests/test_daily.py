@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from repolens.functions.frames import valid_records
+from repolens.operators.paging import number_rows
 from repolens.plans import daily as D
 from repolens.plans import ingest as I
 from repolens.schemas import COMMIT, LANGUAGE, REPO
@@ -60,7 +61,7 @@ def test_commit_page_and_backfill(spark, sf001):
 
 def test_number_rows_many_partitions(spark, sf001):
     rows = D.backfill_rows(spark.read.parquet(f"{sf001}/source_commits.parquet"))
-    numbered = D.number_rows(rows, ["seconds", "commit"], partitions=13)
+    numbered = number_rows(rows, ["seconds", "commit"], partitions=13)
     got = [(r.seconds, r.commit) for r in numbered.orderBy("position").collect()]
     assert got == sorted(got)
     assert [r.position for r in numbered.orderBy("position").collect()] == list(range(1, len(got) + 1))
