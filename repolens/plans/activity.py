@@ -366,12 +366,15 @@ def repo_set_pairs(pairs: DataFrame, group: str, member: str, out_a: str, out_b:
         sets.where(F.size("members") >= 2)
         .groupBy("members")
         .agg(F.count("*").alias("weight"))
+        # Two independent hashes (96 bits) name a set, so the self-join
+        # below compares two numbers instead of whole arrays.
         .withColumn("set_id", F.xxhash64("members"))
+        .withColumn("set_id2", F.hash("members"))
     )
-    items = weighted.select("set_id", "members", "weight", F.posexplode("members").alias("pos", "m"))
-    left = items.select("set_id", "members", "weight", F.col("pos").alias("pa"), F.col("m").alias("a"))
-    right = items.select("set_id", "members", F.col("pos").alias("pb"), F.col("m").alias("b"))
-    joined = left.join(right, ["set_id", "members"]).where(F.col("pa") < F.col("pb"))
+    items = weighted.select("set_id", "set_id2", "weight", F.posexplode("members").alias("pos", "m"))
+    left = items.select("set_id", "set_id2", "weight", F.col("pos").alias("pa"), F.col("m").alias("a"))
+    right = items.select("set_id", "set_id2", F.col("pos").alias("pb"), F.col("m").alias("b"))
+    joined = left.join(right, ["set_id", "set_id2"]).where(F.col("pa") < F.col("pb"))
     return joined.groupBy(F.col("a").alias(out_a), F.col("b").alias(out_b)).agg(
         F.sum("weight").cast("bigint").alias(out_n)
     )

@@ -34,15 +34,20 @@ def language_rows(messages: DataFrame) -> DataFrame:
     return rec.select("repo_name", F.explode("languages").alias("language", "language_size"))
 
 
-def topic_inputs(spark: SparkSession, root: str, languages: bool = True):
-    """Decoded commit (and language) rows, materialised once in the shared
-    checkpoint folder so that several questions reuse one decode."""
+def topic_inputs(spark: SparkSession, root: str, languages: bool = True, materialize: bool = False):
+    """Decoded commit (and language) rows.
+
+    With ``materialize`` the rows are checkpointed once to the shared work
+    folder, so that a job asking several questions decodes each frame once;
+    a single question reads them lazily instead.
+    """
     use_utc(spark)
-    work_dir(spark)
-    rows = commit_rows(read_topic(spark, "commits", root=root, stream=False)).checkpoint()
-    if not languages:
-        return rows, None
-    langs = language_rows(read_topic(spark, "languages", root=root, stream=False)).checkpoint()
+    rows = commit_rows(read_topic(spark, "commits", root=root, stream=False))
+    langs = language_rows(read_topic(spark, "languages", root=root, stream=False)) if languages else None
+    if materialize:
+        work_dir(spark)
+        rows = rows.checkpoint()
+        langs = langs.checkpoint() if langs is not None else None
     return rows, langs
 
 
@@ -248,7 +253,6 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
 
 def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     """Answer the whole spoken-request table in one call."""
-    rows, langs = topic_inputs(spark, root)
-    use_utc(spark)
+    rows, langs = topic_inputs(spark, root, materialize=True)
     requests = spark.read.parquet(f"{root.rstrip('/')}/question_requests.parquet")
     return answer(requests, rows, langs)
