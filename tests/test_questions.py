@@ -82,3 +82,39 @@ def test_answer_dispatch(spark, inputs):
         (9, "missing_parameter", 1, None, None),
         (11, "missing_parameter", 1, None, None),
     ]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_answer_questions_matches_brute_force(spark, request, which):
+    from tests import brute
+
+    root = request.getfixturevalue(which)
+    rows, langs = Q.topic_inputs(spark, root)
+    py_rows = [tuple(r) for r in rows.collect()]
+    py_langs = [tuple(r) for r in langs.collect()]
+    reqs = spark.read.parquet(f"{root}/question_requests.parquet")
+    py_reqs = [tuple(r) for r in reqs.select("request_id", "intent", "hours", "top_x", "as_of").collect()]
+
+    def norm(items):
+        return sorted((a, b, c, d, None if e is None else round(e, 9)) for a, b, c, d, e in items)
+
+    got = norm(tuple(r) for r in Q.answer_questions(spark, root).collect())
+    assert got == norm(brute.answer(py_reqs, py_rows, py_langs))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_single_questions_match_brute_force(spark, request, which):
+    from tests import brute
+
+    root = request.getfixturevalue(which)
+    rows, langs = Q.topic_inputs(spark, root)
+    py_rows = [tuple(r) for r in rows.collect()]
+    py_langs = [tuple(r) for r in langs.collect()]
+    as_of, hours = 1669852800, 24 * 30
+    assert Q.count_recent_commits(rows, hours, as_of).collect()[0][0] == brute.commits_in_last_hours(py_rows, hours, as_of)
+    assert [tuple(r) for r in Q.busiest_repo(rows, hours, as_of).collect()] == brute.most_active_repo(py_rows, hours, as_of)
+    assert [tuple(r) for r in Q.rank_languages(rows, langs, 5, hours, as_of).collect()] == brute.top_languages(
+        py_rows, py_langs, 5, hours, as_of)
+    assert [tuple(r) for r in Q.newest_commit(rows).collect()] == brute.latest_commit(py_rows)
+    avg = {r.language: (r.n_repos, r.n_commits, r.avg_commits) for r in Q.average_commits_per_language(rows, langs).collect()}
+    assert avg == brute.avg_commits_per_language(py_rows, py_langs)
