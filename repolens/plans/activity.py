@@ -371,7 +371,11 @@ def repo_set_pairs(pairs: DataFrame, group: str, member: str, out_a: str, out_b:
         .withColumn("set_id", F.xxhash64("members"))
         .withColumn("set_id2", F.hash("members"))
     )
-    items = weighted.select("set_id", "set_id2", "weight", F.posexplode("members").alias("pos", "m"))
+    # Both sides of the self-join read this one exchange (Spark reuses it),
+    # so the sets are built once.
+    items = weighted.select("set_id", "set_id2", "weight", F.posexplode("members").alias("pos", "m")).repartition(
+        "set_id", "set_id2"
+    )
     left = items.select("set_id", "set_id2", "weight", F.col("pos").alias("pa"), F.col("m").alias("a"))
     right = items.select("set_id", "set_id2", F.col("pos").alias("pb"), F.col("m").alias("b"))
     joined = left.join(right, ["set_id", "set_id2"]).where(F.col("pa") < F.col("pb"))
@@ -394,3 +398,27 @@ WITH p AS (SELECT DISTINCT "commit", unnest(repo_name) AS r FROM source_commits)
 SELECT a.r AS repo_a, b.r AS repo_b, count(*) AS n_shared
 FROM p a JOIN p b ON a."commit" = b."commit" AND a.r < b.r GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- time zones
+
+def timezone_activity(commits: DataFrame) -> DataFrame:
+    """Per author time-zone offset (minutes): distinct commits and authors."""
+    rows = author_of(commits.where(F.col("author").isNotNull())).withColumn("tz_offset", F.col("author.tz_offset"))
+    n_commits = _distinct_count(rows, ["tz_offset"], "commit", "n_commits")
+    n_authors = _distinct_count(rows, ["tz_offset"], "author_norm", "n_authors")
+    return n_commits.join(n_authors, "tz_offset", "left").select(
+        "tz_offset", "n_commits", F.coalesce("n_authors", F.lit(0)).alias("n_authors")
+    )
+
+
+def commit_timezone_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commits and authors per author time-zone offset, a view of
+    where in the world (by local clock) commit activity comes from."""
+    return timezone_activity(source(spark, root, "source_commits"))
+
+
+COMMIT_TIMEZONE_ACTIVITY_SQL = f"""
+SELECT author.tz_offset AS tz_offset, count(DISTINCT "commit") AS n_commits, count(DISTINCT {_AUTHOR}) AS n_authors
+FROM source_commits WHERE author IS NOT NULL GROUP BY ALL
+"""

@@ -256,3 +256,20 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     rows, langs = topic_inputs(spark, root, materialize=True)
     requests = spark.read.parquet(f"{root.rstrip('/')}/question_requests.parquet")
     return answer(requests, rows, langs)
+
+
+def landed_answer_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the request table from landed tables, not from the topics.
+
+    The commits and languages topics are first landed as the flat
+    ``commits_exploded`` and ``languages_exploded`` catalog tables by their
+    streaming pipelines; the questions then read those tables, which hold
+    exactly the commit rows and language rows the questions are defined on.
+    This is how a deployment answers many questions from one decode.
+    """
+    from repolens.streaming.pipelines import flatten_commit_stream, flatten_language_stream
+
+    rows = flatten_commit_stream(spark, root)
+    langs = flatten_language_stream(spark, root)
+    requests = spark.read.parquet(f"{root.rstrip('/')}/question_requests.parquet")
+    return answer(requests, rows, langs)

@@ -15,6 +15,7 @@ CASES = [
     (A.commit_date_audit, A.COMMIT_DATE_AUDIT_SQL),
     (A.commit_fork_fanout, A.COMMIT_FORK_FANOUT_SQL),
     (A.shared_commit_repo_pairs, A.SHARED_COMMIT_REPO_PAIRS_SQL),
+    (A.commit_timezone_activity, A.COMMIT_TIMEZONE_ACTIVITY_SQL),
 ]
 
 

@@ -118,3 +118,9 @@ def test_single_questions_match_brute_force(spark, request, which):
     assert [tuple(r) for r in Q.newest_commit(rows).collect()] == brute.latest_commit(py_rows)
     avg = {r.language: (r.n_repos, r.n_commits, r.avg_commits) for r in Q.average_commits_per_language(rows, langs).collect()}
     assert avg == brute.avg_commits_per_language(py_rows, py_langs)
+
+
+def test_landed_answers_equal_topic_answers(spark, sf001):
+    landed = sorted(tuple(r) for r in Q.landed_answer_questions(spark, sf001).collect())
+    direct = sorted(tuple(r) for r in Q.answer_questions(spark, sf001).collect())
+    assert landed == direct
