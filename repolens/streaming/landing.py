@@ -24,6 +24,21 @@ class BrokenFrameError(RuntimeError):
     """Raised by a fail-fast pipeline at the first broken frame."""
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB (off-heap, spilled to local
+    disk, snapshotted to the checkpoint) unless the session chose a store.
+
+    A query records its provider in its checkpoint, so this never changes
+    the store of a query that already ran.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` or ``once`` trigger."""
     query.awaitTermination()

@@ -22,13 +22,21 @@ from repolens.functions.frames import decode_frames
 from repolens.schemas import COMMIT, LANGUAGE, TOPIC_RECORDS, struct_of
 from repolens.session import run_dir, use_utc
 from repolens.sources.topics import read_topic
-from repolens.streaming.landing import current_rows, overwrite_batch, read_batches, run, start_batches
+from repolens.streaming.landing import (
+    current_rows,
+    overwrite_batch,
+    read_batches,
+    run,
+    start_batches,
+    use_rocksdb_state,
+)
 
 HOUR = 3600
 DAY = 24 * HOUR
 
 
 def _changes(sdf: DataFrame, path: str, checkpoint: str, trigger=None, output_mode: str = "update"):
+    use_rocksdb_state(sdf.sparkSession)
     return start_batches(sdf, lambda df, bid: overwrite_batch(df, path, bid), checkpoint, trigger, output_mode)
 
 
@@ -95,6 +103,7 @@ def stream_dedup_commits(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "stream-dedup")
     sdf = dedup_stream(valid_commits(read_topic(spark, "commits", root=root)))
+    use_rocksdb_state(spark)
     q = (sdf.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start(f"{base}/commits"))
     run(q)

@@ -33,9 +33,11 @@ def commits(spark, sf001):
     return batch_decoded(spark, sf001, "commits", COMMIT).where("error is null").cache()
 
 
-def test_flatten_commit_stream(spark, sf001):
-    got = P.flatten_commit_stream(spark, sf001)
-    want = Q.commit_rows(read_topic(spark, "commits", root=sf001, stream=False))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_flatten_commit_stream(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = P.flatten_commit_stream(spark, root)
+    want = Q.commit_rows(read_topic(spark, "commits", root=root, stream=False))
     assert multiset(got) == multiset(want)
 
 
@@ -155,7 +157,9 @@ def test_repo_activity(spark, sf001, commits):
     assert got == {k: (len(seen[k]), want[k]) for k in want}
 
 
-def test_throughput(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_throughput(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {(r.topic, r.minute): (r.n_messages, r.n_broken, r.n_bytes) for r in S.stream_topic_throughput(spark, sf001).collect()}
     want = collections.defaultdict(lambda: [0, 0, 0])
     for topic, rec in (("commits", COMMIT), ("languages", LANGUAGE), ("repos", REPO)):
@@ -167,11 +171,13 @@ def test_throughput(spark, sf001):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
-def test_upsert_latest_languages(spark, sf001):
-    got = {r.repo_name: (dict(r.languages), r.n_versions) for r in S.upsert_latest_languages(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_upsert_latest_languages(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = {r.repo_name: (dict(r.languages), r.n_versions) for r in S.upsert_latest_languages(spark, root).collect()}
     best = {}
     n = collections.Counter()
-    for r in batch_decoded(spark, sf001, "languages", LANGUAGE).where("error is null").collect():
+    for r in batch_decoded(spark, root, "languages", LANGUAGE).where("error is null").collect():
         n[r.repo_name] += 1
         key = (r.timestamp, r.partition, r.offset)
         if r.repo_name not in best or key > best[r.repo_name][0]:
