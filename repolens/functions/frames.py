@@ -81,3 +81,15 @@ def _field_types(record: Record):
 def valid_records(df: DataFrame, record: Record, **kw) -> DataFrame:
     """Only the valid frames, with their decoded fields."""
     return decode_frames(df, record, **kw).where(F.col("error").isNull())
+
+
+def unframe_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Split each frame into ``magic`` (byte 0), ``schema_id`` (bytes 1-4,
+    big-endian; null under 5 bytes) and ``payload`` (the rest)."""
+    value = F.col(value_col)
+    return df.select(
+        "*",
+        F.when(F.length(value) >= 1, F.conv(F.hex(F.substring(value, 1, 1)), 16, 10).cast("int")).alias("magic"),
+        schema_id_of(value).alias("schema_id"),
+        F.when(F.length(value) >= 5, payload_of(value)).alias("payload"),
+    )
