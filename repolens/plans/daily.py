@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.avro import encode_message, null_fields
@@ -65,26 +65,35 @@ FROM source_commits WHERE author.date.seconds BETWEEN 1640995200 AND 1669852800
 
 # ---------------------------------------------------------------- footprint
 
-def footprint(table: DataFrame, start_day: str, end_day: str, max_gb: float = 1) -> DataFrame:
-    """Files, rows and bytes per ``author_day`` partition in the range.
+def partition_footprint(table: DataFrame, by: str, predicate: Column | None = None,
+                        max_gb: float = 1) -> DataFrame:
+    """Files, rows and bytes per value of the partition column ``by``.
 
-    The day predicate prunes partitions, so days outside the range are
-    never listed or read. Byte counts are whole data files.
+    ``predicate`` should name the partition column so that Spark prunes
+    partitions: excluded partitions are never listed or read. Byte counts
+    are whole data files. ``within_budget`` compares the total with
+    ``max_gb`` GiB and is the same on every row.
     """
-    picked = table.where(F.col("author_day").between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date")))
+    picked = table.where(predicate) if predicate is not None else table
     files = picked.select(
-        "author_day", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
-    ).groupBy("author_day", "file", "size").agg(F.count("*").alias("rows"))
-    days = files.groupBy("author_day").agg(
+        by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    ).groupBy(by, "file", "size").agg(F.count("*").alias("rows"))
+    parts = files.groupBy(by).agg(
         F.count("*").alias("n_files"), F.sum("rows").alias("n_rows"), F.sum("size").alias("n_bytes")
     )
-    # One row per day in the range: the total is over a handful of rows.
+    # One row per selected partition: the total is over that many rows.
     total = F.sum("n_bytes").over(Window.partitionBy())
-    return days.withColumn("within_budget", total <= F.lit(float(max_gb) * GIB)).select(
-        "author_day", "n_files", "n_rows", "n_bytes", "within_budget"
+    return parts.withColumn("within_budget", total <= F.lit(float(max_gb) * GIB)).select(
+        by, "n_files", "n_rows", "n_bytes", "within_budget"
     )
 
 
+def footprint(table: DataFrame, start_day: str, end_day: str, max_gb: float = 1) -> DataFrame:
+    """Per ``author_day`` partition of the daily table inside a day range."""
+    days = F.col("author_day").between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))
+    return partition_footprint(table, "author_day", days, max_gb)
+
+
 def scan_footprint(spark: SparkSession, root: str, start_day: str = "2022-03-01",
                    end_day: str = "2022-03-31", max_gb: float = 1) -> DataFrame:
     """Per-partition files, rows and bytes of the daily table for a day range."""
