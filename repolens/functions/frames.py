@@ -52,9 +52,10 @@ def decode_frames(df: DataFrame, record: Record, *, value_col: str = "value",
     too_short, bad_magic, unknown_schema or undecodable. The record fields are
     null for an invalid frame. Works on batch and streaming DataFrames.
     """
-    from repolens.session import ship_package
+    from repolens.session import ship_package, spread_for_python
 
     ship_package(df.sparkSession)
+    df = spread_for_python(df)
     sid = record.schema_id if schema_id is None else schema_id
     value = F.col(value_col)
     staged = df.withColumn("schema_id", schema_id_of(value)).withColumn(

@@ -155,15 +155,28 @@ def _ok(df: DataFrame, rank, subject, value) -> DataFrame:
     )
 
 
-def _period_rows(reqs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(request_id, repo_name, commit) for every commit row inside the
-    request's own period.
+def dated_points(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct (keys, date) points with ``prev``, the key's previous date.
+
+    A key (for example a commit hash) has at least one date in ``[lo, hi]``
+    exactly when one of its points there has ``prev`` null or below ``lo``,
+    and then exactly one such point exists. Counting those points counts
+    distinct keys in any period without a distinct over the period's rows.
+    """
+    pts = rows.select(*keys, "date").where(F.col("date").isNotNull()).distinct()
+    return pts.withColumn("prev", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")))
+
+
+def period_counts(reqs: DataFrame, points: DataFrame, groups: list[str]) -> DataFrame:
+    """Per request and group, the distinct keys of ``points`` (built by
+    :func:`dated_points` over groups + key) inside the request's period.
 
     A range join: both sides are keyed by UTC day, each request is spread
-    over the days its period touches (clamped to the days that hold data),
-    and the equi-join on day is shuffled, so neither side is broadcast.
+    over the days its period touches (clamped to the days that hold data)
+    and hash-partitioned by day. The count after the join is combined
+    map-side, so only per-task partial counts are shuffled.
     """
-    days = rows.select(F.floor(F.col("date") / 86400).alias("day"))
+    days = points.select(F.floor(F.col("date") / 86400).alias("day"))
     span = days.agg(F.min("day").alias("dmin"), F.max("day").alias("dmax"))
     bounded = reqs.withColumn("lo", F.col("as_of") - F.col("hours").cast("bigint") * 3600).withColumn(
         "hi", F.col("as_of")
@@ -174,14 +187,15 @@ def _period_rows(reqs: DataFrame, rows: DataFrame) -> DataFrame:
         .withColumn("d1", F.least(F.floor(F.col("hi") / 86400), F.col("dmax")))
         .where(F.col("d0") <= F.col("d1"))
         .select("request_id", "lo", "hi", F.explode(F.sequence("d0", "d1")).alias("day"))
+        .repartition("day")
     )
-    keyed = rows.withColumn("day", F.floor(F.col("date") / 86400))
-    return (
+    keyed = points.withColumn("day", F.floor(F.col("date") / 86400))
+    first = (
         spread.join(keyed, "day")
         .where(F.col("date").between(F.col("lo"), F.col("hi")))
-        .select("request_id", "repo_name", "commit")
-        .distinct()
+        .where(F.col("prev").isNull() | (F.col("prev") < F.col("lo")))
     )
+    return first.groupBy("request_id", *groups).agg(F.count("*").alias("n"))
 
 
 def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
@@ -207,24 +221,19 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
 
     # commits_in_last_hours
     q1 = of("commits_in_last_hours")
-    hits = _period_rows(q1, rows)
-    q1_counts = hits.select("request_id", "commit").distinct().groupBy("request_id").agg(F.count("*").alias("n"))
+    q1_counts = period_counts(q1, dated_points(rows, ["commit"]), [])
     a1 = _ok(q1.join(q1_counts, "request_id", "left"), F.lit(1), F.lit(None), F.coalesce("n", F.lit(0)))
 
     # most_active_repo
     q5 = of("most_active_repo")
-    per_repo = _period_rows(q5, rows).groupBy("request_id", "repo_name").agg(F.count("*").alias("n"))
+    per_repo = period_counts(q5, dated_points(rows, ["repo_name", "commit"]), ["repo_name"])
     best = top_k_per_group(per_repo, "request_id", [F.desc("n"), F.asc("repo_name")], 1)
     a5 = _ok(best, F.lit(1), F.col("repo_name"), F.col("n"))
 
-    # top_languages
+    # top_languages: a commit counts once per language of its repositories
     q3 = of("top_languages")
-    lang_set = repo_language_set(langs)
-    per_lang = (
-        _period_rows(q3, rows).join(lang_set, "repo_name")
-        .select("request_id", "language", "commit").distinct()
-        .groupBy("request_id", "language").agg(F.count("*").alias("n"))
-    )
+    lang_rows = rows.select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
+    per_lang = period_counts(q3, dated_points(lang_rows, ["language", "commit"]), ["language"])
     # A request's languages are few, so one window per request is small.
     w_lang = Window.partitionBy("request_id").orderBy(F.desc("n"), F.asc("language"))
     ranked = (

@@ -101,3 +101,18 @@ def ship_package(spark: SparkSession) -> None:
     )
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, archive)
+
+
+def spread_for_python(df):
+    """Spread a batch DataFrame over all task slots before a Python step.
+
+    A scan has as many partitions as its input has splits; a small or
+    unsplittable input would otherwise run a Python step in one task. When
+    the input already has at least one partition per core, nothing changes.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
