@@ -20,6 +20,10 @@ class DecodeError(ValueError):
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
+    if pos < len(buf):
+        b = buf[pos]
+        if b < 0x80:  # one-byte varint: lengths, counts and small values
+            return (b >> 1) ^ -(b & 1), pos + 1
     shift = 0
     acc = 0
     end = len(buf)
