@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The reference's commit range: 2022-01-01 00:00 to 2022-12-01 00:00 UTC.
+# The 2022 ingest range: 2022-01-01 00:00 to 2022-12-01 00:00 UTC.
 RANGE_2022 = (1640995200, 1669852800)
 # The backfill range: 2005-01-01 00:00 to 2016-12-31 00:00 UTC.
 RANGE_BACKFILL = (1104537600, 1483142400)

@@ -49,7 +49,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def run_database(spark: SparkSession, name: str) -> str:
     """Create a catalog database for one run, stored under its run folder.
 
-    Jobs land tables under their contractual names (for example
+    Jobs land tables under their fixed names (for example
     ``commits_exploded``); a database per run keeps reruns from appending
     to tables that another run's checkpoint does not know about.
     """

@@ -1,4 +1,7 @@
-"""Small hand-built inputs with boundaries, ties, forks, replays and empties."""
+"""Small hand-built inputs with boundaries, ties, forks, replays and empties.
+
+All names, hashes and authors here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -44,6 +44,7 @@ def test_multi_block_and_negative_counts():
     assert decode_record(COMMIT, payload + rest) == (["a", "b", "c"], "h", "u", 5)
 
 
+# Deliberately corrupted payloads, made up for the test.
 @pytest.mark.parametrize("payload,why", [
     (bytes.fromhex("06612f"), "ran out"),
     (bytes.fromhex("06612f7800"), "left over"),

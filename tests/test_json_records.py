@@ -2,6 +2,7 @@ import pytest
 
 from repolens.plans.json_records import validate
 
+# Records below are made up for the test, several deliberately malformed.
 GOOD_COMMIT = '{"repo_names": ["a/x"], "commit": "c1", "author": "u1", "date": 5}'
 
 CASES = [

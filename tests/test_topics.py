@@ -38,6 +38,7 @@ def test_preview_columns_and_bounds(spark, sf001):
 
 
 def test_quarantine_reasons(spark):
+    # Deliberately broken frames, made up for the test.
     bad = [b"\x00\x00", b"\x01\x00\x00\x00\x2b\x00", b"\x00\x00\x00\x00\x4d\x00",
            b"\x00\x00\x00\x00\x2b\x02\x06a/x", b"\x00\x00\x00\x00\x2b\x00\x00\x00\x00\x00"]
     msgs = {"commits": commit_messages(spark, extra_values=bad)}
