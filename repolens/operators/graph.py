@@ -43,7 +43,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # One job: an edge present on only one side means the round changed something.
+        diff = nxt.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
+        )
+        changed = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break
