@@ -422,3 +422,88 @@ COMMIT_TIMEZONE_ACTIVITY_SQL = f"""
 SELECT author.tz_offset AS tz_offset, count(DISTINCT "commit") AS n_commits, count(DISTINCT {_AUTHOR}) AS n_authors
 FROM source_commits WHERE author IS NOT NULL GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- streaks
+
+def commit_streaks(commits: DataFrame) -> DataFrame:
+    """Per author: active days and the longest run of consecutive active UTC
+    days (earliest run on ties).
+
+    Gaps and islands: within an author's distinct active days, day minus its
+    rank is constant along a run. The window holds one row per active day of
+    one author, so even the busiest author's partition is small.
+    """
+    days = (
+        author_of(dated_commits(commits))
+        .where(F.col("author_norm").isNotNull())
+        .select(F.col("author_norm").alias("author"), unix_day("seconds").alias("d"))
+        .distinct()
+    )
+    w = Window.partitionBy("author").orderBy("d")
+    runs = days.withColumn("run", F.col("d") - F.row_number().over(w)).groupBy("author", "run").agg(
+        F.count("*").alias("len"), F.min("d").alias("start"), F.max("d").alias("end")
+    )
+    best = runs.groupBy("author").agg(
+        F.sum("len").alias("n_active_days"),
+        F.min(F.struct((-F.col("len")).alias("k"), "start", "end", "len")).alias("b"),
+    )
+    return best.select(
+        "author", "n_active_days", F.col("b.len").alias("longest_streak_days"),
+        F.date_from_unix_date("b.start").alias("streak_start"), F.date_from_unix_date("b.end").alias("streak_end"),
+    )
+
+
+def author_commit_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's longest streak of consecutive days with commits."""
+    return commit_streaks(source(spark, root, "source_commits"))
+
+
+AUTHOR_COMMIT_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_AUTHOR} AS author, {_DAY} AS day FROM source_commits WHERE author.date.seconds IS NOT NULL),
+r AS (SELECT author, day, day - CAST(row_number() OVER (PARTITION BY author ORDER BY day) AS INTEGER) AS run FROM d WHERE author IS NOT NULL),
+g AS (SELECT author, run, count(*) AS len, min(day) AS s, max(day) AS e FROM r GROUP BY ALL)
+SELECT author, sum(len) AS n_active_days, arg_min(len, (-len, s)) AS longest_streak_days,
+       arg_min(s, (-len, s)) AS streak_start, arg_min(e, (-len, s)) AS streak_end
+FROM g GROUP BY author
+"""
+
+
+# ---------------------------------------------------------------- bus factor
+
+def bus_factor(commits: DataFrame) -> DataFrame:
+    """Per repository: the fewest authors whose commits make up at least half
+    of the repository's commits by named authors.
+
+    Authors are ranked by distinct commits (then name); the window holds one
+    row per author of one repository.
+    """
+    rows = author_of(repo_rows(commits)).where(F.col("author_norm").isNotNull())
+    per_author = _distinct_count(rows, ["repo", "author_norm"], "commit", "n")
+    w = Window.partitionBy("repo").orderBy(F.desc("n"), F.asc("author_norm"))
+    ranked = per_author.withColumn("k", F.row_number().over(w)).withColumn(
+        "running", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    totals = per_author.groupBy("repo").agg(F.sum("n").alias("total"), F.count("*").alias("n_authors"))
+    reached = ranked.join(totals, "repo").where(F.col("running") * 2 >= F.col("total"))
+    return reached.groupBy("repo").agg(
+        F.min("k").alias("bus_factor"), F.first("n_authors").alias("n_authors"), F.first("total").alias("n_author_commits")
+    ).select(F.col("repo").alias("repo_name"), "n_authors", F.col("n_author_commits").cast("bigint").alias("n_author_commits"),
+             F.col("bus_factor").cast("int").alias("bus_factor"))
+
+
+def repo_bus_factor(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors carry half of each repository's commits."""
+    return bus_factor(source(spark, root, "source_commits"))
+
+
+REPO_BUS_FACTOR_SQL = f"""
+WITH r AS (SELECT DISTINCT unnest(list_distinct(repo_name)) AS repo_name, {_AUTHOR} AS author, "commit" FROM source_commits),
+a AS (SELECT repo_name, author, count(*) AS n FROM r WHERE author IS NOT NULL GROUP BY ALL),
+k AS (SELECT repo_name, n, row_number() OVER (PARTITION BY repo_name ORDER BY n DESC, author) AS k,
+             sum(n) OVER (PARTITION BY repo_name ORDER BY n DESC, author ROWS UNBOUNDED PRECEDING) AS running,
+             sum(n) OVER (PARTITION BY repo_name) AS total, count(*) OVER (PARTITION BY repo_name) AS n_authors FROM a)
+SELECT repo_name, any_value(n_authors) AS n_authors, CAST(any_value(total) AS BIGINT) AS n_author_commits,
+       CAST(min(k) AS INTEGER) AS bus_factor
+FROM k WHERE running * 2 >= total GROUP BY repo_name
+"""

@@ -16,6 +16,8 @@ CASES = [
     (A.commit_fork_fanout, A.COMMIT_FORK_FANOUT_SQL),
     (A.shared_commit_repo_pairs, A.SHARED_COMMIT_REPO_PAIRS_SQL),
     (A.commit_timezone_activity, A.COMMIT_TIMEZONE_ACTIVITY_SQL),
+    (A.author_commit_streaks, A.AUTHOR_COMMIT_STREAKS_SQL),
+    (A.repo_bus_factor, A.REPO_BUS_FACTOR_SQL),
 ]
 
 
