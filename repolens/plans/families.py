@@ -36,3 +36,28 @@ def fork_families(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "fork-families")
     families(source(spark, root, "source_commits")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def fork_reach(commits: DataFrame, repo_families: DataFrame) -> DataFrame:
+    """Per author: distinct repositories and distinct fork families reached.
+
+    ``repo_families`` is the repository-to-family table of :func:`families`.
+    """
+    from repolens.plans.common import author_of
+
+    pairs = (
+        author_of(repo_rows(commits))
+        .where(F.col("author_norm").isNotNull())
+        .select(F.col("author_norm").alias("author"), F.col("repo").alias("repo_name"))
+        .distinct()
+    )
+    joined = pairs.join(repo_families.select("repo_name", "family"), "repo_name")
+    n_repos = pairs.groupBy("author").agg(F.count("*").alias("n_repos"))
+    n_families = joined.select("author", "family").distinct().groupBy("author").agg(F.count("*").alias("n_families"))
+    return n_repos.join(n_families, "author").select("author", "n_repos", "n_families")
+
+
+def author_fork_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many repositories and fork families each author's commits reach."""
+    commits = source(spark, root, "source_commits")
+    return fork_reach(commits, fork_families(spark, root))

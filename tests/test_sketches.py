@@ -100,3 +100,22 @@ def test_run_sql(spark, sf001):
     one = Q.run_sql(spark, sf001, "SELECT count(*) AS n FROM source_repos WHERE watch_count > :w", {"w": 10})
     want = duckdb.sql(f"SELECT count(*) FROM '{sf001}/source_repos.parquet' WHERE watch_count > 10").fetchall()[0][0]
     assert one.collect()[0].n == want
+
+
+def test_author_fork_reach_matches_brute_force(spark, odd):
+    import unicodedata
+
+    src = spark.read.parquet(f"{odd}/source_commits.parquet").select("repo_name", "commit", "author.name").collect()
+    fam = _brute_families([(r.repo_name, r.commit) for r in src])
+    repos, families = {}, {}
+    for r in src:
+        name = r.name.strip(" \t\n\r\x0b\x0c") if r.name is not None else None
+        name = unicodedata.normalize("NFC", name) if name else None
+        if not name:
+            continue
+        for repo in set(r.repo_name or []):
+            repos.setdefault(name, set()).add(repo)
+            families.setdefault(name, set()).add(fam[repo][0])
+    want = {a: (len(repos[a]), len(families[a])) for a in repos}
+    got = {r.author: (r.n_repos, r.n_families) for r in FAM.author_fork_reach(spark, odd).collect()}
+    assert got == want
