@@ -181,3 +181,26 @@ p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
 SELECT topic, "partition", "offset", "timestamp", epoch_us(prev) - epoch_us("timestamp") AS lag_us
 FROM p WHERE prev > "timestamp"
 """
+
+
+def late_commit_days(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Per UTC day of author date: distinct commits in valid frames, those
+    carried by an out-of-order message, and the largest such lag."""
+    from repolens.functions.time import utc_date
+
+    frames = valid_records(messages.select("topic", "partition", "offset", "timestamp", "value"), COMMIT,
+                           keep_value=False)
+    frames = frames.select("partition", "offset", "commit", utc_date("date").alias("day"))
+    late = late_messages(messages.select("topic", "partition", "offset", "timestamp"), chunk)
+    flagged = frames.join(late.select("partition", "offset", "lag_us"), ["partition", "offset"], "left")
+    per_commit = flagged.groupBy("day", "commit").agg(F.max("lag_us").alias("lag_us"))
+    return per_commit.groupBy("day").agg(
+        F.count("*").alias("n_commits"),
+        F.count("lag_us").alias("n_late_commits"),
+        F.max("lag_us").alias("max_lag_us"),
+    )
+
+
+def late_publish_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many commits of each author day arrived in out-of-order messages."""
+    return late_commit_days(_topics(spark, root, ("commits",))["commits"])

@@ -50,3 +50,34 @@ def test_quarantine_reasons(spark):
 def test_first_copies(spark):
     got = {r.commit: (r.n_copies, r.first_partition) for r in T.first_copies(commit_messages(spark)).collect()}
     assert got["c1"] == (2, 0) and got["c5"] == (1, 0) and len(got) == 6
+
+
+def test_late_publish_impact_matches_brute_force(spark, sf001):
+    import collections
+    import datetime as dt
+
+    from repolens.functions.frames import decode_frames
+    from repolens.schemas import COMMIT
+
+    msgs = spark.read.parquet(f"{sf001}/commit_messages.parquet")
+    dec = {(r.partition, r.offset): r for r in decode_frames(msgs, COMMIT).collect()}
+    late = {}
+    for part in {k[0] for k in dec}:
+        top = None
+        for off in sorted(o for p, o in dec if p == part):
+            ts = dec[(part, off)].timestamp
+            if top is not None and top > ts:
+                late[(part, off)] = (top - ts) // dt.timedelta(microseconds=1)
+            top = ts if top is None else max(top, ts)
+    days = collections.defaultdict(dict)
+    for key, r in dec.items():
+        if r.error is not None:
+            continue
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=r.date)).date()
+        prev = days[day].get(r.commit)
+        lag = late.get(key)
+        days[day][r.commit] = lag if prev is None else (max(prev, lag) if lag is not None and prev is not None else prev or lag)
+    want = {d: (len(c), sum(v is not None for v in c.values()), max((v for v in c.values() if v is not None), default=None))
+            for d, c in days.items()}
+    got = {r.day: (r.n_commits, r.n_late_commits, r.max_lag_us) for r in T.late_publish_impact(spark, sf001).collect()}
+    assert got == want
