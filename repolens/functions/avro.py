@@ -115,3 +115,8 @@ def null_fields(record: Record, columns: dict[str, Column] | None = None) -> Col
                 F.when(F.exists(F.map_values(c), lambda x: x.isNull()), F.lit(f"{name}{{}}"))
             )
     return F.array_compact(F.array(*checks))
+
+
+def encode_messages(df, record: Record, schema_id: int | None = None, out_col: str = "value"):
+    """Add ``out_col`` with every row encoded as a framed message of ``record``."""
+    return df.withColumn(out_col, encode_message(record, schema_id))

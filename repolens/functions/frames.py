@@ -94,3 +94,22 @@ def unframe_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
         schema_id_of(value).alias("schema_id"),
         F.when(F.length(value) >= 5, payload_of(value)).alias("payload"),
     )
+
+
+def decode_messages(df: DataFrame, record: Record, mode: str = "FAILFAST", value_col: str = "value",
+                    schema_id: int | None = None) -> DataFrame:
+    """Decode a column of framed messages into the record's typed columns.
+
+    ``FAILFAST`` fails the job at the first broken frame, naming its reason;
+    ``PERMISSIVE`` keeps every row, with ``error`` set and null fields for
+    broken ones.
+    """
+    decoded = decode_frames(df, record, value_col=value_col, schema_id=schema_id)
+    if mode == "PERMISSIVE":
+        return decoded
+    if mode != "FAILFAST":
+        raise ValueError(f"unknown mode {mode}")
+    fail = F.raise_error(F.concat(F.lit("broken frame: "), F.col("error"), F.lit(" "),
+                                  F.coalesce(F.col("error_detail"), F.lit(""))))
+    # The filter keeps every valid row and raises on the first broken one.
+    return decoded.where(F.col("error").isNull() | fail.isNull()).drop("error", "error_detail")

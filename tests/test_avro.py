@@ -78,3 +78,17 @@ def test_language_round_trip(spark, rows):
     back = decode_frames(df.select("value"), LANGUAGE)
     got = sorted((r.repo_name, tuple(sorted(r.languages.items()))) for r in back.collect())
     assert got == sorted((a, tuple(sorted(b.items()))) for a, b in rows)
+
+
+def test_decode_messages_modes(spark):
+    from repolens.functions.avro import encode_messages
+    from repolens.functions.frames import decode_messages
+
+    good = encode_messages(spark.createDataFrame([("a/x",)], REPO.ddl), REPO).select("value")
+    # A deliberately broken frame, made up for the test.
+    bad = spark.createDataFrame([(bytearray(b"\x00\x00\x00\x00\x29\x09"),)], "value binary")
+    assert [r.repo_name for r in decode_messages(good, REPO).collect()] == ["a/x"]
+    both = good.union(bad)
+    assert decode_messages(both, REPO, mode="PERMISSIVE").where("error is not null").count() == 1
+    with pytest.raises(Exception, match="broken frame"):
+        decode_messages(both, REPO).collect()
