@@ -223,22 +223,41 @@ FROM r GROUP BY ALL
 
 
 def rolling_repo_commits(commits: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct hashes per repository on each active day and over the
+    ``days`` days ending then.
+
+    A hash with active days ... < p < d counts in the windows ending on
+    max(d, p + days) .. d + days - 1, one contiguous run of target days.
+    Each (repository, hash, day) point therefore adds +1 where its run
+    starts and -1 after it ends; a running sum over one row per
+    (repository, day) gives the exact distinct count, without copying
+    every point into ``days`` windows.
+    """
     triples = (
         repo_rows(dated_commits(commits))
         .select("repo", unix_day("seconds").alias("d"), "commit")
         .distinct()
     )
     daily = triples.groupBy("repo", "d").agg(F.count("*").alias("n_commits_day"))
-    # Each (repo, commit, day) also counts toward the next days - 1 days.
-    spread = triples.select(
-        "repo", "commit", F.explode(F.sequence(F.col("d"), F.col("d") + F.lit(days - 1))).alias("d")
-    ).distinct()
-    window = spread.groupBy("repo", "d").agg(F.count("*").alias("n_commits_7d"))
-    return daily.join(window, ["repo", "d"], "left").select(
+    prev = F.lag("d").over(Window.partitionBy("repo", "commit").orderBy("d"))
+    points = triples.withColumn("p", prev)
+    begin = F.greatest(F.col("d"), F.coalesce(F.col("p") + F.lit(days), F.col("d")))
+    deltas = (
+        points.select("repo", begin.alias("d"), F.lit(1).alias("delta"))
+        .union(points.select("repo", (F.col("d") + F.lit(days)).alias("d"), F.lit(-1).alias("delta")))
+        .union(daily.select("repo", "d", F.lit(0).alias("delta")))
+        .groupBy("repo", "d")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    running = deltas.withColumn(
+        "n_commits_7d",
+        F.sum("delta").over(Window.partitionBy("repo").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    return daily.join(running.select("repo", "d", "n_commits_7d"), ["repo", "d"]).select(
         F.col("repo").alias("repo_name"),
         F.date_from_unix_date("d").alias("day"),
         "n_commits_day",
-        "n_commits_7d",
+        F.col("n_commits_7d").cast("bigint").alias("n_commits_7d"),
     )
 
 
