@@ -202,3 +202,29 @@ def test_incompatible_schema_rejected(spark):
     with pytest.raises(EV.IncompatibleSchemaError):
         EV.evolve_schema(spark, [f"{base}/old"], EV.struct_of(("date", "bigint")))
     assert os.path.isdir(base)
+
+
+def test_landed_table_gains_added_fields(spark, sf001):
+    db = run_database(spark, "evolving")
+    base = run_dir(spark, "evolving")
+    table = f"{db}.commits"
+    spark.sql(
+        f"CREATE TABLE {table} (repo_names array<string>, commit string, author string, date bigint, "
+        f"batch_id bigint) USING parquet PARTITIONED BY (batch_id) LOCATION '{base}/topics/commits'"
+    )
+    src = read_topic(spark, "commits", root=sf001)
+    LD.run(P.land_topic_parquet_stream(src, table, f"{base}/topics", f"{base}/q", f"{base}/ck",
+                                       max_records=1000, mode=LD.PERMISSIVE))
+    assert {"partition", "offset"} <= set(spark.table(table).columns)
+    assert spark.table(table).where("offset is null").count() == 0
+
+
+def test_landed_table_rejects_incompatible(spark, sf001):
+    db = run_database(spark, "incompatible")
+    base = run_dir(spark, "incompatible")
+    table = f"{db}.commits"
+    spark.sql(f"CREATE TABLE {table} (commit int, batch_id bigint) USING parquet PARTITIONED BY (batch_id) "
+              f"LOCATION '{base}/t'")
+    with pytest.raises(EV.IncompatibleSchemaError):
+        P.land_topic_parquet_stream(read_topic(spark, "commits", root=sf001), table, f"{base}/topics",
+                                    f"{base}/q", f"{base}/ck")
