@@ -50,10 +50,6 @@ def utc_day(seconds) -> Column:
     return F.to_date(utc_time(seconds))
 
 
-def utc_month(seconds) -> Column:
-    return F.trunc(utc_day(seconds), "month")
-
-
 def epoch_to_time(df: DataFrame, col: str, time_col: str = "author_date",
                   day_col: str = "author_day") -> DataFrame:
     """Derive a UTC timestamp and its UTC day from epoch seconds."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repolens.functions.text import normalized_author
 
 
 def languages_to_map(df: DataFrame, list_col: str = "language", out_col: str = "languages") -> DataFrame:
@@ -80,12 +79,3 @@ def explode_languages(df: DataFrame, map_col: str = "languages") -> DataFrame:
     """One row per map entry: repo_name, language, language_size."""
     others = [c for c in df.columns if c != map_col]
     return df.select(*others, F.explode(map_col).alias("language", "language_size"))
-
-
-def commit_repos(df: DataFrame, array_col: str = "repo_name") -> DataFrame:
-    """A commit row belongs once to every distinct repository in its array."""
-    return df.withColumn("repo", F.explode(F.array_distinct(F.col(array_col))))
-
-
-def with_author(df: DataFrame, name_col: str = "author.name", out: str = "author_norm") -> DataFrame:
-    return df.withColumn(out, normalized_author(F.col(name_col)))

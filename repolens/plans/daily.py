@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.avro import encode_message, null_fields
-from repolens.functions.time import RANGE_2022, RANGE_BACKFILL, epoch_seconds, filter_time_range, utc_date
+from repolens.functions.time import RANGE_2022, RANGE_BACKFILL, filter_time_range, utc_date
 from repolens.plans.common import source
 from repolens.schemas import COMMIT
 from repolens.operators.paging import TOP_K_LIMIT, number_rows
@@ -169,7 +169,3 @@ SELECT CAST((row_number() OVER (ORDER BY author.date.seconds, "commit") - 1) //
        repo_name, "commit", author.name AS author_name, author.date.seconds AS seconds
 FROM source_commits WHERE author.date.seconds BETWEEN 1104537600 AND 1483142400
 """
-
-
-def day_bounds(start_day: str, end_day: str) -> tuple[int, int]:
-    return epoch_seconds(start_day), epoch_seconds(end_day)
