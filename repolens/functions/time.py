@@ -57,9 +57,12 @@ def epoch_to_time(df: DataFrame, col: str, time_col: str = "author_date",
 
 
 def unix_day(seconds) -> Column:
-    """Whole UTC days since 1970-01-01 (floor), independent of the session zone."""
+    """Whole UTC days since 1970-01-01 (floor), independent of the session zone.
+
+    A value too far out for a date gives null rather than failing the job.
+    """
     c = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.floor(c / F.lit(86400)).cast("int")
+    return F.floor(c / F.lit(86400)).try_cast("int")
 
 
 def utc_date(seconds) -> Column:

@@ -49,3 +49,20 @@ def test_unframe(spark):
     df = spark.createDataFrame([(bytearray(b"\x00\x00\x00\x01\x02\x06a/x"),), (bytearray(b"\x07\x01"),)], "value binary")
     got = [(r.magic, r.schema_id, None if r.payload is None else bytes(r.payload)) for r in unframe_messages(df).collect()]
     assert got == [(0, 258, b"\x06a/x"), (7, None, None)]
+
+
+def test_time_parts_of_extreme_seconds(spark):
+    from repolens.functions.time import iso_weekday, utc_date, utc_hour
+
+    df = spark.createDataFrame([(-1,), (0,), (2**31,), (9 * 10**18,)], "s bigint")
+    got = [tuple(r) for r in df.select(utc_date("s"), iso_weekday("s"), utc_hour("s")).collect()]
+    assert [str(g[0]) for g in got[:3]] == ["1969-12-31", "1970-01-01", "2038-01-19"]
+    assert got[0][1:] == (3, 23) and got[1][1:] == (4, 0)
+    assert got[3][0] is None
+
+
+def test_preview_of_empty_table(spark):
+    from repolens.plans.requests import preview
+
+    empty = spark.createDataFrame([], "request_id bigint, x string")
+    assert preview(empty, ["request_id"]).collect() == []
