@@ -115,5 +115,5 @@ def typed_commit(value: Column) -> list[Column]:
         F.try_variant_get(doc, "$.repo_names", "array<string>").alias("repo_names"),
         F.try_variant_get(doc, "$.commit", "string").alias("commit"),
         F.try_variant_get(doc, "$.author", "string").alias("author"),
-        F.try_variant_get(doc, "$.date", "decimal(38,0)").cast("bigint").alias("date"),
+        F.try_variant_get(doc, "$.date", "decimal(38,0)").try_cast("bigint").alias("date"),
     ]
