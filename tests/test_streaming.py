@@ -228,3 +228,17 @@ def test_landed_table_rejects_incompatible(spark, sf001):
     with pytest.raises(EV.IncompatibleSchemaError):
         P.land_topic_parquet_stream(read_topic(spark, "commits", root=sf001), table, f"{base}/topics",
                                     f"{base}/q", f"{base}/ck")
+
+
+def test_dedup_restart_emits_nothing_again(spark, sf001):
+    base = run_dir(spark, "dedup-restart")
+
+    def once():
+        sdf = S.dedup_stream(S.valid_commits(read_topic(spark, "commits", root=sf001)))
+        q = (sdf.writeStream.format("parquet").option("checkpointLocation", f"{base}/ck")
+             .trigger(availableNow=True).start(f"{base}/out"))
+        LD.run(q)
+        return spark.read.parquet(f"{base}/out").count()
+
+    first = once()
+    assert first > 0 and once() == first
