@@ -167,24 +167,35 @@ def dated_points(rows: DataFrame, keys: list[str]) -> DataFrame:
     return pts.withColumn("prev", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")))
 
 
-def period_counts(reqs: DataFrame, points: DataFrame, groups: list[str]) -> DataFrame:
+def day_span(rows: DataFrame) -> tuple[int, int] | None:
+    """First and last UTC day holding a commit row (two numbers, one job)."""
+    lo, hi = rows.agg(F.min("date"), F.max("date")).first()
+    if lo is None:
+        return None
+    return lo // 86400, hi // 86400
+
+
+def period_counts(reqs: DataFrame, points: DataFrame, groups: list[str],
+                  span: tuple[int, int] | None) -> DataFrame:
     """Per request and group, the distinct keys of ``points`` (built by
     :func:`dated_points` over groups + key) inside the request's period.
 
     A range join: both sides are keyed by UTC day, each request is spread
     over the days its period touches (clamped to the days that hold data)
     and hash-partitioned by day. The count after the join is combined
-    map-side, so only per-task partial counts are shuffled.
+    map-side, so only per-task partial counts are shuffled. ``span`` is
+    :func:`day_span` of the rows (None when there are none).
     """
-    days = points.select(F.floor(F.col("date") / 86400).alias("day"))
-    span = days.agg(F.min("day").alias("dmin"), F.max("day").alias("dmax"))
+    if span is None:
+        return reqs.select("request_id", *[F.lit(None).cast("string").alias(g) for g in groups]).where(
+            F.lit(False)
+        ).withColumn("n", F.lit(0).cast("bigint"))
     bounded = reqs.withColumn("lo", F.col("as_of") - F.col("hours").cast("bigint") * 3600).withColumn(
         "hi", F.col("as_of")
     )
     spread = (
-        bounded.crossJoin(F.broadcast(span))  # one row: the data's first and last day
-        .withColumn("d0", F.greatest(F.floor(F.col("lo") / 86400), F.col("dmin")))
-        .withColumn("d1", F.least(F.floor(F.col("hi") / 86400), F.col("dmax")))
+        bounded.withColumn("d0", F.greatest(F.floor(F.col("lo") / 86400), F.lit(span[0])))
+        .withColumn("d1", F.least(F.floor(F.col("hi") / 86400), F.lit(span[1])))
         .where(F.col("d0") <= F.col("d1"))
         .select("request_id", "lo", "hi", F.explode(F.sequence("d0", "d1")).alias("day"))
         .repartition("day")
@@ -221,19 +232,20 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
 
     # commits_in_last_hours
     q1 = of("commits_in_last_hours")
-    q1_counts = period_counts(q1, dated_points(rows, ["commit"]), [])
+    span = day_span(rows)
+    q1_counts = period_counts(q1, dated_points(rows, ["commit"]), [], span)
     a1 = _ok(q1.join(q1_counts, "request_id", "left"), F.lit(1), F.lit(None), F.coalesce("n", F.lit(0)))
 
     # most_active_repo
     q5 = of("most_active_repo")
-    per_repo = period_counts(q5, dated_points(rows, ["repo_name", "commit"]), ["repo_name"])
+    per_repo = period_counts(q5, dated_points(rows, ["repo_name", "commit"]), ["repo_name"], span)
     best = top_k_per_group(per_repo, "request_id", [F.desc("n"), F.asc("repo_name")], 1)
     a5 = _ok(best, F.lit(1), F.col("repo_name"), F.col("n"))
 
     # top_languages: a commit counts once per language of its repositories
     q3 = of("top_languages")
     lang_rows = rows.select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
-    per_lang = period_counts(q3, dated_points(lang_rows, ["language", "commit"]), ["language"])
+    per_lang = period_counts(q3, dated_points(lang_rows, ["language", "commit"]), ["language"], span)
     # A request's languages are few, so one window per request is small.
     w_lang = Window.partitionBy("request_id").orderBy(F.desc("n"), F.asc("language"))
     ranked = (
@@ -243,19 +255,24 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
     )
     a3 = _ok(ranked, F.col("rank"), F.col("language"), F.col("n"))
 
-    # latest_commit and avg_commits_per_language take no parameters: one
-    # answer each, attached to every such request (the answers are tiny).
-    q4 = of("latest_commit").select("request_id")
-    a4 = _ok(q4.crossJoin(F.broadcast(newest_commit(rows))), F.lit(1), F.col("commit"), F.col("date"))
-
-    q2 = of("avg_commits_per_language").select("request_id")
+    # latest_commit and avg_commits_per_language take no parameters: their
+    # answers are computed once, keyed by intent, and joined to the requests
+    # on it (one row, and one row per language).
+    latest = newest_commit(rows).select(
+        F.lit("latest_commit").alias("intent"), F.lit(1).alias("rank"),
+        F.col("commit").alias("subject"), F.col("date").cast("double").alias("value"),
+    )
     avg = average_commits_per_language(rows, langs)
     w = Window.orderBy(F.desc("avg_commits"), F.asc("language"))
-    avg_ranked = avg.select("language", "avg_commits", F.row_number().over(w).alias("rank"))
-    a2 = _ok(q2.crossJoin(F.broadcast(avg_ranked)), F.col("rank"), F.col("language"), F.col("avg_commits"))
+    averages = avg.select(
+        F.lit("avg_commits_per_language").alias("intent"), F.row_number().over(w).alias("rank"),
+        F.col("language").alias("subject"), F.col("avg_commits").alias("value"),
+    )
+    fixed = good.select("request_id", "intent").join(latest.unionByName(averages), "intent")
+    a24 = _ok(fixed, F.col("rank"), F.col("subject"), F.col("value"))
 
     out = unknown
-    for part in (lacking, a1, a2, a3, a4, a5):
+    for part in (lacking, a1, a24, a3, a5):
         out = out.unionByName(part)
     return out.select(*_ANSWER_COLS)
 

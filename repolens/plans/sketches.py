@@ -59,11 +59,9 @@ def approx_distinct_authors_per_repo(spark: SparkSession, root: str) -> DataFram
 def heavy_repos(commits: DataFrame, share: float = 0.01) -> DataFrame:
     rows = commits.select(F.explode("repo_name").alias("repo_name"))
     counts = rows.groupBy("repo_name").agg(F.count("*").alias("est_rows"))
-    total = rows.agg(F.count("*").alias("n"))
-    # ``total`` is a single row, so attaching it to every count is a broadcast.
-    joined = counts.crossJoin(F.broadcast(total))
-    return joined.where(F.col("est_rows") >= F.lit(share) * F.col("n")).select(
-        "repo_name", "est_rows", (F.col("est_rows") / F.col("n")).alias("share")
+    n = rows.count()  # the total N, one number
+    return counts.where(F.col("est_rows") >= F.lit(share * n)).select(
+        "repo_name", "est_rows", (F.col("est_rows") / F.lit(n)).alias("share")
     )
 
 
