@@ -34,24 +34,43 @@ def _distinct_count(df: DataFrame, keys: list[str], value: str, out: str) -> Dat
     )
 
 
+def _tagged(tag: int):
+    return lambda v: F.struct(F.lit(tag).alias("t"), v.cast("string").alias("v"))
+
+
+def distinct_counts(df: DataFrame, keys: list[str], values: dict, span: str | None = None) -> DataFrame:
+    """Per key, the number of distinct non-null values of several columns in
+    one pass over ``df``.
+
+    ``values`` maps an output name to an array column of that row's values
+    (a scalar wrapped with ``F.array``). Every row emits its values tagged by
+    output, one dedup on (key, tag, value) follows, then one count per tag:
+    one scan instead of one per count, and a key with many values is still
+    spread by value. ``span`` adds ``first_<span>`` and ``last_<span>``.
+    """
+    names = list(values)
+    items = F.flatten(F.array(*[
+        F.transform(F.coalesce(values[n], F.array().cast("array<string>")), _tagged(i)) for i, n in enumerate(names)
+    ]))
+    extra = [span] if span else []
+    rows = df.select(*keys, *extra, F.explode(items).alias("it")).where(F.col("it.v").isNotNull())
+    per_item = [F.min(span).alias("lo"), F.max(span).alias("hi")] if span else [F.count("*").alias("_n")]
+    dedup = rows.groupBy(*keys, F.col("it.t").alias("t"), F.col("it.v").alias("v")).agg(*per_item)
+    outs = [F.sum((F.col("t") == i).cast("long")).alias(n) for i, n in enumerate(names)]
+    if span:
+        outs += [F.min("lo").alias(f"first_{span}"), F.max("hi").alias(f"last_{span}")]
+    return dedup.groupBy(*keys).agg(*outs)
+
+
 # ---------------------------------------------------------------- per day
 
 def daily_commit_activity(commits: DataFrame) -> DataFrame:
     rows = author_of(dated_commits(commits)).withColumn("day", utc_date("seconds"))
-    # ``commit`` is never null, so the commit counts name every day.
-    n_commits = _distinct_count(rows, ["day"], "commit", "n_commits")
-    n_authors = _distinct_count(rows, ["day"], "author_norm", "n_authors")
-    n_repos = _distinct_count(repo_rows(rows), ["day"], "repo", "n_repos")
-    return (
-        n_commits.join(n_authors, "day", "left")
-        .join(n_repos, "day", "left")
-        .select(
-            "day",
-            "n_commits",
-            F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
-            F.coalesce("n_repos", F.lit(0)).alias("n_repos"),
-        )
-    )
+    return distinct_counts(rows, ["day"], {
+        "n_commits": F.array("commit"),
+        "n_authors": F.array("author_norm"),
+        "n_repos": F.col("repo_name"),
+    })
 
 
 def commits_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +91,10 @@ FROM r GROUP BY day
 
 def rank_authors(commits: DataFrame, top: int = 10) -> DataFrame:
     rows = author_of(commits).where(F.col("author_norm").isNotNull())
-    n_commits = _distinct_count(rows, ["author_norm"], "commit", "n_commits")
-    n_repos = _distinct_count(repo_rows(rows), ["author_norm"], "repo", "n_repos")
-    ranked = n_commits.join(n_repos, "author_norm", "left").select(
-        F.col("author_norm").alias("author"), "n_commits", F.coalesce("n_repos", F.lit(0)).alias("n_repos")
-    )
+    ranked = distinct_counts(rows, ["author_norm"], {
+        "n_commits": F.array("commit"),
+        "n_repos": F.col("repo_name"),
+    }).withColumnRenamed("author_norm", "author")
     # A top-k: each task keeps its best ``top`` rows before the final merge.
     best = ranked.orderBy(F.desc("n_commits"), F.asc("author")).limit(top)
     w = Window.orderBy(F.desc("n_commits"), F.asc("author"))
@@ -101,19 +119,13 @@ FROM a LEFT JOIN b USING (author) ORDER BY n_commits DESC, a.author LIMIT 10
 def monthly_author_activity(commits: DataFrame) -> DataFrame:
     rows = author_of(dated_commits(commits)).where(F.col("author_norm").isNotNull())
     rows = rows.withColumn("month", utc_month_start("seconds"))
-    keys = ["author_norm", "month"]
-    base = rows.groupBy(*keys).agg(
-        F.min("seconds").alias("first_seconds"), F.max("seconds").alias("last_seconds")
-    )
-    n_commits = _distinct_count(rows, keys, "commit", "n_commits")
-    n_repos = _distinct_count(repo_rows(rows), keys, "repo", "n_repos")
-    return base.join(n_commits, keys, "left").join(n_repos, keys, "left").select(
-        F.col("author_norm").alias("author"),
-        "month",
-        F.coalesce("n_commits", F.lit(0)).alias("n_commits"),
-        F.coalesce("n_repos", F.lit(0)).alias("n_repos"),
-        "first_seconds",
-        "last_seconds",
+    counts = distinct_counts(rows, ["author_norm", "month"], {
+        "n_commits": F.array("commit"),
+        "n_repos": F.col("repo_name"),
+    }, span="seconds")
+    return counts.select(
+        F.col("author_norm").alias("author"), "month", "n_commits", "n_repos",
+        "first_seconds", "last_seconds",
     )
 
 
@@ -139,17 +151,12 @@ FROM a LEFT JOIN b USING (author, month)
 
 def repository_span(commits: DataFrame) -> DataFrame:
     rows = author_of(repo_rows(commits)).withColumn("seconds", F.col("author.date.seconds"))
-    base = rows.groupBy("repo").agg(
-        F.min("seconds").alias("first_seconds"), F.max("seconds").alias("last_seconds")
-    )
-    n_commits = _distinct_count(rows, ["repo"], "commit", "n_commits")
-    n_authors = _distinct_count(rows, ["repo"], "author_norm", "n_authors")
-    return base.join(n_commits, "repo", "left").join(n_authors, "repo", "left").select(
-        F.col("repo").alias("repo_name"),
-        F.coalesce("n_commits", F.lit(0)).alias("n_commits"),
-        "first_seconds",
-        "last_seconds",
-        F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
+    counts = distinct_counts(rows, ["repo"], {
+        "n_commits": F.array("commit"),
+        "n_authors": F.array("author_norm"),
+    }, span="seconds")
+    return counts.select(
+        F.col("repo").alias("repo_name"), "n_commits", "first_seconds", "last_seconds", "n_authors"
     )
 
 
@@ -424,11 +431,10 @@ FROM p a JOIN p b ON a."commit" = b."commit" AND a.r < b.r GROUP BY ALL
 def timezone_activity(commits: DataFrame) -> DataFrame:
     """Per author time-zone offset (minutes): distinct commits and authors."""
     rows = author_of(commits.where(F.col("author").isNotNull())).withColumn("tz_offset", F.col("author.tz_offset"))
-    n_commits = _distinct_count(rows, ["tz_offset"], "commit", "n_commits")
-    n_authors = _distinct_count(rows, ["tz_offset"], "author_norm", "n_authors")
-    return n_commits.join(n_authors, "tz_offset", "left").select(
-        "tz_offset", "n_commits", F.coalesce("n_authors", F.lit(0)).alias("n_authors")
-    )
+    return distinct_counts(rows, ["tz_offset"], {
+        "n_commits": F.array("commit"),
+        "n_authors": F.array("author_norm"),
+    })
 
 
 def commit_timezone_activity(spark: SparkSession, root: str) -> DataFrame:
