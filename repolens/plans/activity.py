@@ -506,11 +506,14 @@ def bus_factor(commits: DataFrame) -> DataFrame:
     rows = author_of(repo_rows(commits)).where(F.col("author_norm").isNotNull())
     per_author = _distinct_count(rows, ["repo", "author_norm"], "commit", "n")
     w = Window.partitionBy("repo").orderBy(F.desc("n"), F.asc("author_norm"))
-    ranked = per_author.withColumn("k", F.row_number().over(w)).withColumn(
-        "running", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    whole = Window.partitionBy("repo")
+    ranked = (
+        per_author.withColumn("k", F.row_number().over(w))
+        .withColumn("running", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("total", F.sum("n").over(whole))
+        .withColumn("n_authors", F.count("*").over(whole))
     )
-    totals = per_author.groupBy("repo").agg(F.sum("n").alias("total"), F.count("*").alias("n_authors"))
-    reached = ranked.join(totals, "repo").where(F.col("running") * 2 >= F.col("total"))
+    reached = ranked.where(F.col("running") * 2 >= F.col("total"))
     return reached.groupBy("repo").agg(
         F.min("k").alias("bus_factor"), F.first("n_authors").alias("n_authors"), F.first("total").alias("n_author_commits")
     ).select(F.col("repo").alias("repo_name"), "n_authors", F.col("n_author_commits").cast("bigint").alias("n_author_commits"),
