@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +81,17 @@ def local_session(cores: int = 8, app: str = "repolens", conf: dict[str, str] |
     return spark
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file from the driver to any store that Spark can reach."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 _SHIPPED_CONF = "spark.repolens.shippedTo"
 
 
@@ -91,14 +104,17 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(
-        f"{target}/repolens", "zip", root_dir=os.path.dirname(package_dir), base_dir="repolens"
-    )
+    parent = os.path.dirname(package_dir)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as target:
+        for folder, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    target.write(path, os.path.relpath(path, parent))
+    archive = f"{run_dir(spark, 'pyfiles')}/repolens.zip"
+    write_bytes(spark, archive, packed.getvalue())
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, archive)
 
