@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.session import run_dir
 from repolens.sources.tables import read_table
 
 _M1 = np.uint64(0xFF51AFD7ED558CCD)
@@ -113,3 +114,42 @@ def separators(keep: str) -> np.ndarray:
     for low, high in ((48, 58), (65, 91), (97, 123)):
         table[low:high] = False
     return table
+
+
+def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of ``size`` consecutive words for each row.
+
+    A row with fewer words has one hash, of all its words; one without words has none.
+    """
+    keys = windows(words.hash, size)
+    out = []
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+        if b - a >= size:
+            out.append(np.unique(keys[a : b - size + 1]))
+        else:
+            out.append(windows(words.hash[a:b], b - a) + np.uint64(b - a) if b > a else keys[:0])
+    return out
+
+
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """MinHash band keys, one line of ``bands`` per set; empty sets are not allowed.
+
+    Sets of Jaccard similarity ``s`` share a key with probability
+    ``1 - (1 - s ** rows) ** bands``.
+    """
+    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    tokens = np.concatenate(sets)
+    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.zeros((len(sets), bands), np.uint64)
+    for b in range(bands):
+        for r in range(rows):
+            lowest = np.minimum.reduceat(tokens * factors[b * rows + r], starts)
+            keys[:, b] = mix(keys[:, b] + lowest + np.uint64(b))
+    return keys.view(np.int64)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared work folder and read back, which cuts its lineage."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
