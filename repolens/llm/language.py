@@ -176,7 +176,11 @@ def identify_documents(spark: SparkSession, root: str) -> DataFrame:
 def keep_languages(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text is in some language; text in none is rejected.
 
-    Empty texts are kept: there is nothing to reject them by.
+    Empty texts are kept, as there is nothing to reject them by, and so is
+    everything if no document is labelled.
     """
-    rejected = identify(document_evidence(docs), fit_text_model(docs)).where(F.col("language") == UNKNOWN)
+    model = fit_text_model(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
+    rejected = identify(document_evidence(docs.where(F.length("text") > 0)), model).where(F.col("language") == UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
