@@ -6,9 +6,9 @@ from every character of scripts without spaces. MinHash signatures in short
 bands propose pairs, exact Jaccard similarity of the shingle sets confirms them,
 and connected components make groups.
 
-Within a band's bucket every line is compared with two members, the lowest and
-the highest id, rather than with all others: both are found by a combining
-aggregate, so a bucket of any size costs work in proportion to its lines.
+Within a band's bucket every line is compared with one member, the lowest in an
+order that differs from band to band. It is found by a combining aggregate, so a
+bucket of any size costs work in proportion to its lines.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
@@ -18,17 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import read_documents
+from repolens.llm.texts import read_documents, stored
 from repolens.operators.graph import connected_components
 from repolens.session import work_dir
 
 SHINGLE = r"(?s)(?<![a-z])(?=(.{1,12}))"
 # Shorter lines are structure (brackets, short headings) and always stay.
 MIN_CHARS = 20
-BANDS, ROWS = 6, 2
+BANDS, ROWS = 4, 2
 SIMILARITY = 0.8
 # Each constant flips other bits, so that another shingle is the smallest.
-_FLIPS = [(0x9E3779B97F4A7C15 * (2 * i + 1)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
+_FLIPS = [(0x9E3779B1 * (2 * i + 1)) % (1 << 32) - (1 << 31) for i in range(BANDS * ROWS)]
 
 
 def shingles(line: Column) -> Column:
@@ -47,25 +47,30 @@ def signatures(lines: DataFrame) -> DataFrame:
     Shingles are reduced where they arise; only one row per line and task is shuffled.
     """
     each = lines.select("id", "doc_id", F.explode(shingles(F.col("line"))).alias("shingle")).select(
-        "id", "doc_id", F.xxhash64("shingle").alias("h"))
+        "id", "doc_id", F.hash("shingle").alias("h"))
     smallest = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(_FLIPS)]
     return each.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *smallest)
 
 
-def near_pairs(lines: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs ``a, b`` of line ids whose shingle sets are at least ``similarity`` alike."""
-    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    banded = signed.select("id", "first", F.explode(keys).alias("key"))
-    # Lowest and highest member of each bucket.
-    ends = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = banded.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("other")).where(
-        "id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        signed.select("id", F.col("first").alias("doc_id")), "id")
+    keys = F.array(*(F.struct(
+        F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))).alias("key"),
+        F.col("id").bitwiseXOR(F.xxhash64(F.lit(b))).alias("place")) for b in range(BANDS)))
+    banded = signed.select("id", F.explode(keys).alias("k")).select("id", "k.*")
+    lowest = banded.select("key", "place").groupBy("key").agg(F.min("place").alias("lowest"))
+    # The order is the id with some bits flipped; flipping them again gives the id.
+    other = F.col("lowest").bitwiseXOR(F.col("place")).bitwiseXOR(F.col("id"))
+    pairs = stored(banded.join(lowest, "key").where("place != lowest").select(
+        F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct(), "line-pairs")
     # The text of a line is taken from its first document only, so copies do not pile up.
-    sets = lines.select("id", "doc_id", "line").join(wanted, ["id", "doc_id"], "left_semi").select(
-        "id", F.array_sort(F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s)))).alias("set"))
-    sets = sets.dropDuplicates(["id"]).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
+        signed.select("id", "first"), "id").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("id").alias("wanted"))
+    line = F.explode(F.array_distinct(F.split(F.lower("text"), "\n", -1))).alias("line")
+    sets = docs.join(wanted, "doc_id").select("wanted", line).select("wanted", "line", F.xxhash64("line").alias("id")).where(
+        F.array_contains("wanted", F.col("id"))).select(
+        "id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s))).alias("set"))
+    sets = stored(sets, "line-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("sa")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -79,20 +84,24 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     than ``MIN_CHARS`` characters are never listed.
     """
     work_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lines = lines_of(docs)
-    signed = signatures(lines).checkpoint()
-    groups = connected_components(near_pairs(lines, signed, similarity))
+    signed = stored(signatures(lines), "line-signatures")
+    groups = connected_components(near_pairs(docs, signed, similarity))
     members = groups.join(signed.select(F.col("id").alias("node"), "first"), "node")
     kept = members.groupBy("root").agg(F.min(F.struct("first", "node")).alias("kept"))
     losers = members.join(kept, "root").where("node != kept.node").select(F.col("node").alias("id"), F.lit(True).alias("loser"))
     # Where each repeated line stays; null where a near-equal one stays instead.
     home = signed.select("id", "first", "last").join(losers, "id", "left").where("loser or first < last").select(
         "id", F.when(F.col("loser").isNull(), F.col("first")).alias("home"))
+    placed = lines.select("doc_id", "line_no", "id")
+    elsewhere = placed.join(home, "id").where(~F.col("doc_id").eqNullSafe(F.col("home"))).select("doc_id", "line_no", "id")
+    # Only documents that repeat a line of their own need their lines in order.
+    own = F.split(F.lower("text"), "\n", -1)
+    refrains = lines_of(docs.where(F.size(F.array_distinct(own)) < F.size(own))).select("doc_id", "line_no", "id")
     again = Window.partitionBy("doc_id", "id").orderBy("line_no")
-    placed = lines.select("doc_id", "line_no", "id").withColumn("again", F.row_number().over(again) > 1)
-    return placed.join(home.withColumn("known", F.lit(True)), "id", "left").where(
-        F.col("again") | (F.col("known") & ~F.col("doc_id").eqNullSafe(F.col("home")))).select("doc_id", "line_no", "id")
+    within = refrains.withColumn("nth", F.row_number().over(again)).where("nth > 1").drop("nth")
+    return elsewhere.union(within).distinct()
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
