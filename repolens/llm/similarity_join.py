@@ -146,10 +146,12 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     mixed = labelled.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     seeking = labelled.join(mixed, "key").where("root != largest.root").select("key", "id")
-    asked = labelled.join(mixed.select("key"), "key", "left_semi").join(groups.select("id", "leader", "part"), "id").select(
-        "key", "leader", "part").distinct()
+    asked = labelled.join(mixed.select("key"), "key", "left_semi").join(groups.select("id", "leader"), "id").select(
+        "key", "leader").distinct()
     own = groups.select("id", F.col("leader").alias("l"), F.col("part").alias("p"))
-    visits = stored(seeking.join(asked, "key").select("id", "leader", "part").distinct().join(own, "id").where(
+    # First which groups to visit, then each of their parts: a class and a group may share many keys.
+    visits = stored(seeking.join(asked, "key").select("id", "leader").distinct().join(parts, "leader").select(
+        "id", "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).join(own, "id").where(
         "leader != l or part != p").select("id", "leader", "part"), "visits")
     # Many visitors of one group are dealt over several copies of its matrix.
     copies = visits.groupBy("leader", "part").agg(F.ceil(F.count("*") / QUERIES).alias("copies"))
