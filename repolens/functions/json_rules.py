@@ -33,8 +33,11 @@ def _as_double(v: Column) -> Column:
 
 
 def _is_integer(v: Column) -> Column:
+    """A number without a fraction, judged by its decimal digits; only numbers beyond
+    38 digits or in exponent notation are doubles."""
     d = _as_double(v)
-    return _is_number(v) & d.isNotNull() & (d == F.floor(d))
+    digits = F.try_variant_get(v, "$", "string")
+    return _is_number(v) & F.when(_type(v).isin("DOUBLE", "FLOAT"), d == F.rint(d)).otherwise(digits.rlike(r"^-?\d+(\.0*)?$"))
 
 
 def _non_negative_integer(v: Column) -> Column:
@@ -51,8 +54,12 @@ def _present(v: Column) -> Column:
 
 def parsed(value: Column) -> Column:
     """The document as a variant, null unless it is one JSON object."""
-    doc = F.try_parse_json(F.trim(value))
-    return F.when(_type(doc).startswith("OBJECT"), doc)
+    # The parser ignores what follows the first value. Inside an object that ends with
+    # a hash of the text, anything that follows breaks the object or hides the hash.
+    mark = F.xxhash64(value)
+    whole = F.try_parse_json(F.concat(F.lit('{"doc":'), F.trim(value), F.lit(',"mark":'), mark.cast("string"), F.lit("}")))
+    doc = F.try_variant_get(whole, "$.doc", "variant")
+    return F.when((F.try_variant_get(whole, "$.mark", "long") == mark) & _type(doc).startswith("OBJECT"), doc)
 
 
 def _required(doc: Column, name: str, ok: Column, what: str) -> list[Column]:

@@ -337,7 +337,9 @@ def date_audit(commits: DataFrame) -> DataFrame:
         .when(seconds < 0, F.lit("negative"))
         .when(seconds > F.lit(INT32_MAX), F.lit("beyond_int32"))
     )
-    flagged = commits.select("commit", reason.alias("reason"), seconds.alias("seconds")).where(
+    # Stated on the field itself, so that the scan can skip row groups without such times.
+    suspect = commits.where(seconds.isNull() | (seconds < 0) | (seconds > INT32_MAX))
+    flagged = suspect.select("commit", reason.alias("reason"), seconds.alias("seconds")).where(
         F.col("reason").isNotNull()
     )
     return flagged.groupBy("commit", "reason", "seconds").agg(F.count("*").alias("n_rows"))

@@ -78,8 +78,12 @@ def ingest_repos(spark: SparkSession, root: str, topics_root: str | None = None)
 
 
 def language_message_rows(languages: DataFrame):
-    mapped = languages_to_map(extract_languages(languages)).select("repo_name", "languages")
-    return encode_split(mapped, LANGUAGE)
+    # A missing size counts even where a later entry of the same language has one.
+    holed = F.coalesce(F.exists("language", lambda e: e["bytes"].isNull()), F.lit(False))
+    mapped = languages_to_map(extract_languages(languages)).select("repo_name", "languages", holed.alias("holed"))
+    good, bad = encode_split(mapped, LANGUAGE)
+    missing = good.where("holed").drop("value").withColumn("null_fields", F.array(F.lit("languages")))
+    return good.where("not holed").drop("holed"), bad.unionByName(missing).drop("holed")
 
 
 def ingest_languages(spark: SparkSession, root: str, topics_root: str | None = None) -> DataFrame:

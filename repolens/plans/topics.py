@@ -44,12 +44,10 @@ def broken_frames(messages: dict[str, DataFrame]) -> DataFrame:
 def quarantine(messages: dict[str, DataFrame], dead_letter: str) -> DataFrame:
     """Write broken frames, raw value included, to a dead-letter folder
     partitioned by topic; return what was written."""
-    broken_frames(messages).write.mode("overwrite").partitionBy("topic").parquet(dead_letter)
-    return messages_from_dead_letter(next(iter(messages.values())).sparkSession, dead_letter)
-
-
-def messages_from_dead_letter(spark: SparkSession, dead_letter: str) -> DataFrame:
-    return spark.read.parquet(dead_letter)
+    broken = broken_frames(messages)
+    broken.write.mode("overwrite").partitionBy("topic").parquet(dead_letter)
+    # With the schema given, a folder without any broken frame reads as an empty table.
+    return broken.sparkSession.read.schema(broken.schema).parquet(dead_letter)
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -31,12 +31,7 @@ def read_stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A file source watches folders or patterns. A pattern that only the table's own
+    # path matches covers a single file as well as a folder, in any store.
     path = table_path(root, name)
-    # A folder dataset streams as is; a single file streams through a filter
-    # on its folder, since a file source watches folders.
-    import os
-
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    folder, base = os.path.split(path)
-    return reader.option("pathGlobFilter", base).parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

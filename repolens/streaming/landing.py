@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from repolens.session import path_exists
+
 BATCH_COL = "batch_id"
 FAILFAST = "FAILFAST"
 PERMISSIVE = "PERMISSIVE"
@@ -79,10 +81,8 @@ def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All landed batches under ``path`` (empty when none landed yet)."""
-    import os
-
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if path.startswith("/") and not os.path.isdir(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
