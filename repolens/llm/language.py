@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import byte_view, small_batches
+from repolens.llm.texts import byte_view, separators, small_batches
 from repolens.session import ship_package, work_dir
 from repolens.sources.tables import read_table
 
@@ -37,7 +37,7 @@ PRIOR_WEIGHT = 20.0
 def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every byte trigram, ASCII letters in lower case, and where each row starts.
 
-    Trigrams do not cross rows.
+    Trigrams do not cross rows and hold only letters and spaces.
     """
     lower = np.arange(256, dtype=np.uint32)
     lower[65:91] += 32
@@ -46,7 +46,12 @@ def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
     code = (code[:-2] * np.uint32(0x9E3779B1) ^ code[1:-1] * np.uint32(0x85EBCA77) ^ code[2:] * np.uint32(0xC2B2AE3D))
     code = (code * np.uint32(0x27D4EB2F)) >> np.uint32(16)
-    keep = np.ones(len(code), bool)
+    # Digits and punctuation belong to no language: addresses and numbers say nothing.
+    letters = ~separators("alnum")
+    letters[48:58] = False
+    letters[32] = True
+    inside = letters[data]
+    keep = inside[:-2] & inside[1:-1] & inside[2:]
     for back in (1, 2):
         edges = starts[1:-1] - back
         keep[edges[(edges >= 0) & (edges < len(keep))]] = False
