@@ -143,8 +143,12 @@ def paginate(rows: DataFrame, page_size: int = 1000) -> DataFrame:
 
 
 def backfill_commit_pages(spark: SparkSession, root: str, page_size: int = 1000,
-                          topics_root: str | None = None) -> DataFrame:
-    """Number the 2005-2016 backfill in pages and publish it in page order."""
+                          topics_root: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Number the 2005-2016 backfill in pages and publish it in page order.
+
+    Rows without a field that the topic's record needs keep their position; they
+    go to the ``quarantine`` folder, with the names of those fields.
+    """
     topics_root = topics_root or run_dir(spark, "topics")
     pages = paginate(backfill_rows(source(spark, root, "source_commits")), page_size)
     staged = pages.withColumn(
@@ -154,6 +158,7 @@ def backfill_commit_pages(spark: SparkSession, root: str, page_size: int = 1000,
     path = run_dir(spark, "backfill-pages")
     staged.write.parquet(path)
     written = spark.read.parquet(path)
+    written.where(F.size("null_fields") > 0).write.mode("append").parquet(quarantine or run_dir(spark, "backfill-quarantine"))
     publishable = written.where(F.size("null_fields") == 0).orderBy("position").withColumn(
         "value",
         encode_message(COMMIT, columns={"repo_names": F.col("repo_name"), "author": F.col("author_name"),

@@ -80,3 +80,11 @@ def test_ingest_round_trip(spark, odd):
     dec = valid_records(commits.select("value", F.col("commit").alias("c0")), COMMIT)
     assert dec.count() == commits.count()
     assert dec.where(F.col("c0") != F.col("commit")).count() == 0
+
+
+def test_backfill_quarantines_what_it_cannot_publish(spark, odd, tmp_path):
+    pages = D.backfill_commit_pages(spark, odd, topics_root=f"{tmp_path}/topics", quarantine=f"{tmp_path}/held")
+    published = spark.read.parquet(f"{tmp_path}/topics/commits").count()
+    held = spark.read.parquet(f"{tmp_path}/held")
+    assert published + held.count() == pages.count()
+    assert held.where(F.size("null_fields") == 0).count() == 0
