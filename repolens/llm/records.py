@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -101,10 +102,11 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian integers."""
         split = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        unknown = set().union(*split) - self.words.keys()
+        # Looks up the texts' words only; a set difference would walk the whole cache.
+        unknown = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
         if len(self.words) + len(unknown) > CACHED_WORDS:
             self.words = {b"": b""}
-            unknown = set().union(*split) - self.words.keys()
+            unknown = set().union(*split) - {b""}
         self._learn(list(unknown))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
