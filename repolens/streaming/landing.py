@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from repolens.session import path_exists
+from repolens.sinks.tables import overwrite_partitions
 
 BATCH_COL = "batch_id"
 FAILFAST = "FAILFAST"
@@ -75,8 +76,7 @@ def create_batch_table(spark: SparkSession, table: str, schema: T.StructType, pa
 
 def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Insert one micro-batch into a batch-partitioned table, idempotently."""
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table))
+    overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
