@@ -109,16 +109,16 @@ _ARROW_TYPES = {
 }
 
 
-def batch_decoder(record: Record, value_col: str, out_schema) -> Callable:
+def batch_decoder(record: Record, value_col: str, keep_value: bool = True) -> Callable:
     """A ``mapInArrow`` function that decodes the payload of valid headers.
 
     Rows whose ``error`` is already set pass through with null fields; rows
     whose payload fails to decode get ``error = 'undecodable'`` and a detail.
+    Without ``keep_value`` the raw value is not sent back.
     """
     names = [n for n, _ in record.fields]
     kinds = [k for _, k in record.fields]
     arrow_types = [_ARROW_TYPES[k] for k in kinds]
-    n_in = len(out_schema.fields) - 1 - len(names)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,12 +137,11 @@ def batch_decoder(record: Record, value_col: str, out_schema) -> Callable:
                     continue
                 for j, v in enumerate(decoded):
                     columns[j][i] = v
-            arrays = [batch.column(k) for k in range(n_in)]
-            error_idx = batch.schema.get_field_index("error")
-            arrays[error_idx] = pa.array(errors, pa.string())
-            arrays.append(pa.array(details, pa.string()))
-            arrays.extend(pa.array(c, t) for c, t in zip(columns, arrow_types))
-            field_names = batch.schema.names + ["error_detail"] + names
-            yield pa.RecordBatch.from_arrays(arrays, names=field_names)
+            out = dict(zip(batch.schema.names, batch.columns))
+            if not keep_value:
+                del out[value_col]
+            out |= {"error": pa.array(errors, pa.string()), "error_detail": pa.array(details, pa.string())}
+            out |= {n: pa.array(c, t) for n, c, t in zip(names, columns, arrow_types)}
+            yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
 
     return decode

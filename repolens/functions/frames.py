@@ -52,25 +52,21 @@ def decode_frames(df: DataFrame, record: Record, *, value_col: str = "value",
     too_short, bad_magic, unknown_schema or undecodable. The record fields are
     null for an invalid frame. Works on batch and streaming DataFrames.
     """
-    from repolens.session import ship_package, spread_for_python
+    from repolens.session import ship_package
 
     ship_package(df.sparkSession)
-    df = spread_for_python(df)
     sid = record.schema_id if schema_id is None else schema_id
     value = F.col(value_col)
     staged = df.withColumn("schema_id", schema_id_of(value)).withColumn(
         "error", header_error(value, sid)
     )
-    out_fields = list(staged.schema.fields) + [
+    kept = [f for f in staged.schema.fields if keep_value or f.name != value_col]
+    out_fields = kept + [
         T.StructField("error_detail", T.StringType(), True)
     ] + [T.StructField(n, T.DataType.fromDDL(t), True)
          for n, t in _field_types(record)]
     out_schema = T.StructType(out_fields)
-    decoder = avro_decode.batch_decoder(record, value_col, out_schema)
-    decoded = staged.mapInArrow(decoder, out_schema)
-    if not keep_value:
-        decoded = decoded.drop(value_col)
-    return decoded
+    return staged.mapInArrow(avro_decode.batch_decoder(record, value_col, keep_value), out_schema)
 
 
 def _field_types(record: Record):

@@ -1,4 +1,4 @@
-"""Paging: windows of rows in key order, shallow or deep."""
+"""Paging: windows of rows in key order, at any depth."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from repolens.session import work_dir
 
-# Largest ``offset + limit`` served by a top-k; each task keeps that many
-# rows in memory, so deeper windows number the rows instead.
-TOP_K_LIMIT = 100_000
-
 
 def number_rows(rows: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
     """Add a 1-based global ``position`` in ``order`` without a single-task sort.
@@ -37,10 +33,7 @@ def number_rows(rows: DataFrame, order: list[str], partitions: int | None = None
     ).drop("_pid", "_local", "_start")
 
 
-
 def window_of(df: DataFrame, order: list[str], start: int, count: int) -> DataFrame:
     """Rows at 0-based positions ``start`` .. ``start + count - 1`` in ``order``."""
-    if start + count <= TOP_K_LIMIT:
-        return df.orderBy(*order).offset(start).limit(count)
     numbered = number_rows(df, order)
-    return numbered.where(F.col("position").between(start + 1, start + count)).drop("position")
+    return numbered.where(F.col("position").between(start + 1, start + count)).orderBy("position").drop("position")

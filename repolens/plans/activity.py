@@ -381,32 +381,32 @@ SELECT CAST(coalesce(n, 0) AS INTEGER) AS n_repos, count(*) AS n_commits FROM c
 """
 
 
+# Members of one block; a pair of blocks is the unit of work when pairs are emitted.
+PAIR_BLOCK = 256
+
+
 def repo_set_pairs(pairs: DataFrame, group: str, member: str, out_a: str, out_b: str, out_n: str) -> DataFrame:
     """Count, for every unordered pair of members, the groups holding both.
 
-    Groups with the same member set are first collapsed into one weighted
-    set (fork networks repeat the same set for many commits), so each
-    distinct set emits its pairs once.
+    Groups with the same member set are first collapsed into one weighted set
+    (fork networks repeat the same set for many commits), so each distinct set
+    emits its pairs once. Two order-free hashes and its size name a set, so no
+    task ever holds a whole one. Pairs come from pairs of blocks, which spreads
+    a large set over many tasks.
     """
-    distinct_pairs = pairs.select(group, member).where(F.col(member).isNotNull()).distinct()
-    sets = distinct_pairs.groupBy(group).agg(F.sort_array(F.collect_list(member)).alias("members"))
-    weighted = (
-        sets.where(F.size("members") >= 2)
-        .groupBy("members")
-        .agg(F.count("*").alias("weight"))
-        # Two independent hashes (96 bits) name a set, so the self-join
-        # below compares two numbers instead of whole arrays.
-        .withColumn("set_id", F.xxhash64("members"))
-        .withColumn("set_id2", F.hash("members"))
-    )
-    # Both sides of the self-join read this one exchange (Spark reuses it),
-    # so the sets are built once.
-    items = weighted.select("set_id", "set_id2", "weight", F.posexplode("members").alias("pos", "m")).repartition(
-        "set_id", "set_id2"
-    )
-    left = items.select("set_id", "set_id2", "weight", F.col("pos").alias("pa"), F.col("m").alias("a"))
-    right = items.select("set_id", "set_id2", F.col("pos").alias("pb"), F.col("m").alias("b"))
-    joined = left.join(right, ["set_id", "set_id2"]).where(F.col("pa") < F.col("pb"))
+    members = pairs.select(group, F.col(member).alias("m")).where(F.col("m").isNotNull()).distinct()
+    name = ["set_a", "set_b", "size"]
+    sets = members.groupBy(group).agg(
+        F.bit_xor(F.xxhash64("m")).alias("set_a"), F.bit_xor(F.xxhash64(F.lit(1), "m")).alias("set_b"),
+        F.count("*").alias("size"))
+    weighted = sets.where("size > 1").groupBy(name).agg(F.count("*").alias("weight"), F.min(group).alias(group))
+    blocks = F.ceil(F.col("size") / PAIR_BLOCK)
+    items = members.join(weighted, group).select(
+        *name, "weight", "m", F.pmod(F.xxhash64("m"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
+    left = items.select(*name, "weight", F.col("block").alias("i"), F.col("other").alias("j"), F.col("m").alias("a"))
+    right = items.select(*name, F.col("other").alias("i"), F.col("block").alias("j"), F.col("m").alias("b"))
+    joined = left.join(right, [*name, "i", "j"]).where(F.col("a") < F.col("b"))
     return joined.groupBy(F.col("a").alias(out_a), F.col("b").alias(out_b)).agg(
         F.sum("weight").cast("bigint").alias(out_n)
     )

@@ -9,11 +9,12 @@ from repolens.functions.avro import encode_message, null_fields
 from repolens.functions.time import RANGE_2022, RANGE_BACKFILL, filter_time_range, utc_date
 from repolens.plans.common import source
 from repolens.schemas import COMMIT
-from repolens.operators.paging import TOP_K_LIMIT, number_rows
-from repolens.session import run_database, run_dir
+from repolens.operators.paging import number_rows, window_of
+from repolens.session import job_database, run_dir
 from repolens.sinks.topics import publish_topic
 
 GIB = 1 << 30
+DAILY_COLUMNS = ["repo_name", "commit", "author_name", "author_date", "author_day"]
 
 
 # ---------------------------------------------------------------- daily table
@@ -42,18 +43,18 @@ def write_daily_partitions(rows: DataFrame, table: str, partitions: int | None =
          .write.mode("overwrite").partitionBy("author_day").saveAsTable(table))
 
 
-def build_daily_table(spark: SparkSession, root: str, start=RANGE_2022[0], end=RANGE_2022[1]) -> str:
-    db = run_database(spark, "daily")
+def build_daily_table(spark: SparkSession, root: str, start=RANGE_2022[0], end=RANGE_2022[1],
+                      database: str | None = None) -> str:
+    """Build ``daily_commits`` in ``database``, replacing what it held; returns the table's name."""
+    db = job_database(spark, "daily", database)
     table = f"{db}.daily_commits"
     write_daily_partitions(daily_rows(source(spark, root, "source_commits"), start, end), table)
     return table
 
 
-def build_daily_commit_table(spark: SparkSession, root: str) -> DataFrame:
-    """Create the 2022 daily commit table and read it back."""
-    return spark.read.table(build_daily_table(spark, root)).select(
-        "repo_name", "commit", "author_name", "author_date", "author_day"
-    )
+def build_daily_commit_table(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Create or replace the 2022 daily commit table and read it back."""
+    return spark.read.table(build_daily_table(spark, root, database=database)).select(*DAILY_COLUMNS)
 
 
 BUILD_DAILY_COMMIT_TABLE_SQL = """
@@ -111,24 +112,10 @@ def backfill_rows(commits: DataFrame, start=RANGE_BACKFILL[0], end=RANGE_BACKFIL
     )
 
 
-def commit_page_of(rows: DataFrame, limit: int = 1000, offset: int = 0) -> DataFrame:
-    """Rows at 1-based positions offset + 1 .. offset + limit by (seconds, commit).
-
-    A top-k of ``offset + limit`` rows per task; for deep pages use
-    :func:`number_rows` and filter on the position instead.
-    """
-    return rows.orderBy("seconds", "commit").offset(offset).limit(limit)
-
-
 def commit_page(spark: SparkSession, root: str, limit: int = 1000, offset: int = 0) -> DataFrame:
     """One page of backfill commits ordered by author time, then hash."""
     rows = backfill_rows(source(spark, root, "source_commits"))
-    if offset + limit > TOP_K_LIMIT:
-        numbered = number_rows(rows, ["seconds", "commit"])
-        return numbered.where(F.col("position").between(offset + 1, offset + limit)).select(
-            "repo_name", "commit", "author_name", "seconds"
-        )
-    return commit_page_of(rows, limit, offset)
+    return window_of(rows, ["seconds", "commit"], offset, limit)
 
 
 COMMIT_PAGE_SQL = """
@@ -146,8 +133,8 @@ def backfill_commit_pages(spark: SparkSession, root: str, page_size: int = 1000,
                           topics_root: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Number the 2005-2016 backfill in pages and publish it in page order.
 
-    Rows without a field that the topic's record needs keep their position; they
-    go to the ``quarantine`` folder, with the names of those fields.
+    Offsets follow the positions. Rows without a field that the topic's record needs
+    keep their position; they go to the ``quarantine`` folder, with the names of those fields.
     """
     topics_root = topics_root or run_dir(spark, "topics")
     pages = paginate(backfill_rows(source(spark, root, "source_commits")), page_size)
@@ -164,7 +151,7 @@ def backfill_commit_pages(spark: SparkSession, root: str, page_size: int = 1000,
         encode_message(COMMIT, columns={"repo_names": F.col("repo_name"), "author": F.col("author_name"),
                                         "date": F.col("seconds")}),
     )
-    publish_topic(publishable, "commits", topics_root=topics_root)
+    publish_topic(publishable, "commits", topics_root=topics_root, order="position")
     return written.select("page", "position", "repo_name", "commit", "author_name", "seconds")
 
 

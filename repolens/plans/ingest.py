@@ -64,16 +64,15 @@ def _publish(good: DataFrame, bad: DataFrame, topic: str, topics_root: str, quar
         bad.write.mode("append").parquet(f"{quarantine_root.rstrip('/')}/{topic}")
 
 
-def repo_messages(repos: DataFrame) -> DataFrame:
-    good, _ = encode_split(extract_repos(repos), REPO)
-    return good
+def repo_message_rows(repos: DataFrame):
+    return encode_split(extract_repos(repos), REPO)
 
 
 def ingest_repos(spark: SparkSession, root: str, topics_root: str | None = None) -> DataFrame:
     """Publish every repository name as a framed repo message (schema 41)."""
     topics_root = topics_root or run_dir(spark, "topics")
-    good = repo_messages(source(spark, root, "source_repos"))
-    publish_topic(good, "repos", topics_root=topics_root)
+    good, bad = repo_message_rows(source(spark, root, "source_repos"))
+    _publish(good, bad, "repos", topics_root, f"{topics_root}/_quarantine")
     return good.select("repo_name", "value")
 
 

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.plans.common import repo_language_sizes, source
@@ -91,26 +92,30 @@ def intent_classifier(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- clusters
 
 def language_shares(languages: DataFrame) -> DataFrame:
-    """repo_name with one share column per language (0 where absent)."""
+    """``repo_name, lang, share``: each language's part of its repository's bytes."""
     sizes = repo_language_sizes(languages).where(F.col("size").isNotNull() & (F.col("size") > 0))
     totals = sizes.groupBy("repo_name").agg(F.sum("size").alias("total"))
-    shares = sizes.join(totals, "repo_name").select(
-        "repo_name", "lang", (F.col("size") / F.col("total")).alias("share")
-    )
-    return shares.groupBy("repo_name").pivot("lang").agg(F.first("share")).fillna(0.0)
+    return sizes.join(totals, "repo_name").select("repo_name", "lang", (F.col("size") / F.col("total")).alias("share"))
+
+
+def share_vectors(shares: DataFrame) -> DataFrame:
+    """One sparse vector of shares per repository, with its largest share as ``top``."""
+    # One row per language: small however many repositories there are.
+    places = shares.select("lang").distinct().select(
+        "lang", (F.row_number().over(Window.orderBy("lang")) - 1).alias("place"))
+    size = places.count()
+    sparse = F.udf(lambda entries: Vectors.sparse(size, [(e.place, e.share) for e in entries]), VectorUDT())
+    return shares.join(places, "lang").groupBy("repo_name").agg(
+        sparse(F.sort_array(F.collect_list(F.struct("place", "share")))).alias("features"),
+        F.max(F.struct("share", "lang")).alias("top"))
 
 
 def cluster_repos(languages: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    wide = language_shares(languages)
-    langs = [c for c in wide.columns if c != "repo_name"]
-    features = VectorAssembler(inputCols=langs, outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features)
-    shares = F.array(*[F.struct(F.col(f"`{c}`").alias("s"), F.lit(c).alias("l")) for c in langs])
-    top = F.array_max(shares)
-    return clustered.select(
+    vectors = share_vectors(language_shares(languages))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).select(
         "repo_name", F.col("cluster").cast("int").alias("cluster"),
-        top["l"].alias("top_language"), top["s"].alias("top_share"),
+        F.col("top.lang").alias("top_language"), F.col("top.share").alias("top_share"),
     )
 
 

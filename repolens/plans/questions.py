@@ -175,38 +175,52 @@ def day_span(rows: DataFrame) -> tuple[int, int] | None:
     return lo // 86400, hi // 86400
 
 
+# A day's points are dealt over so many keys, so that a day that most requests
+# ask about fills several tasks.
+DAY_BUCKETS = 8
+
+
+def period_days(reqs: DataFrame, span: tuple[int, int]) -> DataFrame:
+    """Each distinct period of the requests with every day of ``span`` that it touches."""
+    periods = reqs.select("hours", "as_of").distinct().withColumn(
+        "lo", F.col("as_of") - F.col("hours").cast("bigint") * 3600)
+    first = F.greatest(F.floor(F.col("lo") / 86400), F.lit(span[0]))
+    last = F.least(F.floor(F.col("as_of") / 86400), F.lit(span[1]))
+    return periods.where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
+
+
+def asked_rows(reqs: DataFrame, rows: DataFrame, span: tuple[int, int] | None) -> DataFrame:
+    """Only the rows of days that some request touches."""
+    if span is None:
+        return rows
+    days = period_days(reqs, span).select("day").distinct()
+    return rows.withColumn("day", F.floor(F.col("date") / 86400)).join(days, "day", "left_semi").drop("day")
+
+
 def period_counts(reqs: DataFrame, points: DataFrame, groups: list[str],
                   span: tuple[int, int] | None) -> DataFrame:
     """Per request and group, the distinct keys of ``points`` (built by
-    :func:`dated_points` over groups + key) inside the request's period.
+    :func:`dated_points` over groups + commit) inside the request's period.
 
-    A range join: both sides are keyed by UTC day, each request is spread
-    over the days its period touches (clamped to the days that hold data)
-    and hash-partitioned by day. The count after the join is combined
-    map-side, so only per-task partial counts are shuffled. ``span`` is
+    Each distinct period is answered once: a range join on the UTC day and a
+    hash bucket, whose counts are combined map-side. ``span`` is
     :func:`day_span` of the rows (None when there are none).
     """
     if span is None:
         return reqs.select("request_id", *[F.lit(None).cast("string").alias(g) for g in groups]).where(
             F.lit(False)
         ).withColumn("n", F.lit(0).cast("bigint"))
-    bounded = reqs.withColumn("lo", F.col("as_of") - F.col("hours").cast("bigint") * 3600).withColumn(
-        "hi", F.col("as_of")
-    )
-    spread = (
-        bounded.withColumn("d0", F.greatest(F.floor(F.col("lo") / 86400), F.lit(span[0])))
-        .withColumn("d1", F.least(F.floor(F.col("hi") / 86400), F.lit(span[1])))
-        .where(F.col("d0") <= F.col("d1"))
-        .select("request_id", "lo", "hi", F.explode(F.sequence("d0", "d1")).alias("day"))
-        .repartition("day")
-    )
-    keyed = points.withColumn("day", F.floor(F.col("date") / 86400))
+    spread = period_days(reqs, span).withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(DAY_BUCKETS - 1).cast("bigint"))))
+    keyed = points.withColumn("day", F.floor(F.col("date") / 86400)).withColumn(
+        "bucket", F.pmod(F.xxhash64("commit"), F.lit(DAY_BUCKETS)))
     first = (
-        spread.join(keyed, "day")
-        .where(F.col("date").between(F.col("lo"), F.col("hi")))
+        spread.join(keyed, ["day", "bucket"])
+        .where(F.col("date").between(F.col("lo"), F.col("as_of")))
         .where(F.col("prev").isNull() | (F.col("prev") < F.col("lo")))
     )
-    return first.groupBy("request_id", *groups).agg(F.count("*").alias("n"))
+    counts = first.groupBy("hours", "as_of", *groups).agg(F.count("*").alias("n"))
+    return reqs.select("request_id", "hours", "as_of").join(counts, ["hours", "as_of"]).drop("hours", "as_of")
 
 
 def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
@@ -233,18 +247,18 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
     # commits_in_last_hours
     q1 = of("commits_in_last_hours")
     span = day_span(rows)
-    q1_counts = period_counts(q1, dated_points(rows, ["commit"]), [], span)
+    q1_counts = period_counts(q1, dated_points(asked_rows(q1, rows, span), ["commit"]), [], span)
     a1 = _ok(q1.join(q1_counts, "request_id", "left"), F.lit(1), F.lit(None), F.coalesce("n", F.lit(0)))
 
     # most_active_repo
     q5 = of("most_active_repo")
-    per_repo = period_counts(q5, dated_points(rows, ["repo_name", "commit"]), ["repo_name"], span)
+    per_repo = period_counts(q5, dated_points(asked_rows(q5, rows, span), ["repo_name", "commit"]), ["repo_name"], span)
     best = top_k_per_group(per_repo, "request_id", [F.desc("n"), F.asc("repo_name")], 1)
     a5 = _ok(best, F.lit(1), F.col("repo_name"), F.col("n"))
 
     # top_languages: a commit counts once per language of its repositories
     q3 = of("top_languages")
-    lang_rows = rows.select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
+    lang_rows = asked_rows(q3, rows, span).select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
     per_lang = period_counts(q3, dated_points(lang_rows, ["language", "commit"]), ["language"], span)
     # A request's languages are few, so one window per request is small.
     w_lang = Window.partitionBy("request_id").orderBy(F.desc("n"), F.asc("language"))

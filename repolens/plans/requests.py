@@ -40,8 +40,7 @@ def preview(df: DataFrame, order_by: list[str], num_rows: int = 5, start_index:
             columns: list[str] | None = None) -> DataFrame:
     """Rows ``start_index`` .. ``start_index + num_rows - 1`` in key order.
 
-    Chosen columns keep table order; unknown names are ignored. A shallow
-    window is a top-k; a deep one numbers the rows in a distributed pass.
+    Chosen columns keep table order; unknown names are ignored.
     """
     page = window_of(df, order_by, start_index, num_rows)
     if columns is not None:

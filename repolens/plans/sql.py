@@ -24,15 +24,25 @@ def register_tables(spark: SparkSession, root: str, names=SOURCE_TABLES) -> None
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
+def register_landed(spark: SparkSession, database: str) -> None:
+    """Every table that streams or jobs keep in ``database``, by its own name."""
+    for table in spark.catalog.listTables(database):
+        if not table.isTemporary:
+            spark.read.table(f"`{database}`.`{table.name}`").createOrReplaceTempView(table.name)
+
+
 def run_sql(spark: SparkSession, root: str, statement: str = DEFAULT_STATEMENT,
-            args: dict | None = None) -> DataFrame:
-    """Register the source tables under their names and run ``statement``.
+            args: dict | None = None, database: str | None = None) -> DataFrame:
+    """Register the source tables, and the landed tables of ``database``, under
+    their names and run ``statement``.
 
     Named parameters (``:name``) are bound from ``args`` by Spark, never by
     string formatting.
     """
     use_utc(spark)
     register_tables(spark, root)
+    if database is not None:
+        register_landed(spark, database)
     return spark.sql(statement, args=args) if args else spark.sql(statement)
 
 

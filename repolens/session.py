@@ -61,6 +61,24 @@ def run_database(spark: SparkSession, name: str) -> str:
     return db
 
 
+def job_folder(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """Where a job keeps its files and checkpoints.
+
+    In a folder given by the caller, which several jobs may share, each job has a
+    fixed place and resumes where it stopped; without one every run starts anew.
+    """
+    return f"{folder.rstrip('/')}/{name}" if folder else run_dir(spark, name)
+
+
+def job_database(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The catalog database of a job's tables: the caller's own, created if
+    missing, or a new one for this run."""
+    if database is None:
+        return run_database(spark, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return database
+
+
 def local_session(cores: int = 8, app: str = "repolens", conf: dict[str, str] | None = None) -> SparkSession:
     """A local session configured the way the library expects."""
     builder = SparkSession.builder
@@ -124,18 +142,3 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(spark, archive, packed.getvalue())
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, archive)
-
-
-def spread_for_python(df):
-    """Spread a batch DataFrame over all task slots before a Python step.
-
-    A scan has as many partitions as its input has splits; a small or
-    unsplittable input would otherwise run a Python step in one task. When
-    the input already has at least one partition per core, nothing changes.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -10,6 +10,9 @@ Results are written as keyed change tables: each micro-batch overwrites a
 ``batch_id`` partition with the rows whose value changed, and the current
 table is the latest row per key (:func:`current_rows`). Replaying a batch
 after a failure rewrites the same partition, so nothing is double-counted.
+
+Each job takes the ``folder`` of its state and results. Called again with the
+same folder it resumes; without one it starts from nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import types as T
 
 from repolens.functions.frames import decode_frames
 from repolens.schemas import COMMIT, LANGUAGE, TOPIC_RECORDS, struct_of
-from repolens.session import run_dir, use_utc
+from repolens.session import job_folder, use_utc
 from repolens.sources.topics import read_topic
 from repolens.streaming.landing import (
     current_rows,
@@ -69,9 +72,9 @@ def sliding_day_counts(commits: DataFrame, size: int = DAY, slide: int = HOUR) -
 WINDOW_SCHEMA = struct_of(("start", "bigint"), ("n_commits", "bigint"))
 
 
-def _windows(spark: SparkSession, root: str, name: str, counts, size: int) -> DataFrame:
+def _windows(spark: SparkSession, root: str, name: str, counts, size: int, folder: str | None) -> DataFrame:
     use_utc(spark)
-    base = run_dir(spark, name)
+    base = job_folder(spark, name, folder)
     sdf = counts(valid_commits(read_topic(spark, "commits", root=root)))
     run(_changes(sdf, f"{base}/changes", f"{base}/checkpoint"))
     cur = current_rows(read_batches(spark, f"{base}/changes", WINDOW_SCHEMA), ["start"])
@@ -82,14 +85,14 @@ def _windows(spark: SparkSession, root: str, name: str, counts, size: int) -> Da
     )
 
 
-def stream_hourly_commit_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_commit_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running distinct-commit counts per hour of author time."""
-    return _windows(spark, root, "hourly-counts", hourly_counts, HOUR)
+    return _windows(spark, root, "hourly-counts", hourly_counts, HOUR, folder)
 
 
-def stream_sliding_day_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_sliding_day_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running distinct-commit counts per 24-hour window sliding hourly."""
-    return _windows(spark, root, "sliding-day-counts", sliding_day_counts, DAY)
+    return _windows(spark, root, "sliding-day-counts", sliding_day_counts, DAY, folder)
 
 
 # ---------------------------------------------------------------- dedup
@@ -98,10 +101,10 @@ def dedup_stream(commits: DataFrame) -> DataFrame:
     return commits.select("commit", "repo_names", "author", "date").dropDuplicates(["commit"])
 
 
-def stream_dedup_commits(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedup_commits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Emit each commit hash once to an append-only table, across restarts."""
     use_utc(spark)
-    base = run_dir(spark, "stream-dedup")
+    base = job_folder(spark, "stream-dedup", folder)
     sdf = dedup_stream(valid_commits(read_topic(spark, "commits", root=root)))
     use_rocksdb_state(spark)
     q = (sdf.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
@@ -122,7 +125,7 @@ def repo_last_dates(commits: DataFrame) -> DataFrame:
     return rows.groupBy("repo_name").agg(F.max("date").alias("last_date"))
 
 
-def stream_repo_activity(spark: SparkSession, root: str) -> DataFrame:
+def stream_repo_activity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per repository: distinct commits and newest author time, kept current.
 
     The count needs a dedup before its aggregate and the maximum must see
@@ -130,7 +133,7 @@ def stream_repo_activity(spark: SparkSession, root: str) -> DataFrame:
     own checkpoint, joined when read.
     """
     use_utc(spark)
-    base = run_dir(spark, "repo-activity")
+    base = job_folder(spark, "repo-activity", folder)
     source = read_topic(spark, "commits", root=root)
     counts_q = _changes(repo_commit_counts(valid_commits(source)), f"{base}/counts", f"{base}/counts-checkpoint")
     dates_q = _changes(repo_last_dates(valid_commits(source)), f"{base}/dates", f"{base}/dates-checkpoint")
@@ -165,10 +168,10 @@ def throughput(sources: dict[str, DataFrame]) -> DataFrame:
 THROUGHPUT_SCHEMA = struct_of(("topic", "string"), ("minute", "timestamp"), ("n_messages", "bigint"), ("n_broken", "bigint"), ("n_bytes", "bigint"))
 
 
-def stream_topic_throughput(spark: SparkSession, root: str) -> DataFrame:
+def stream_topic_throughput(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Messages, broken frames and bytes per topic and publish minute."""
     use_utc(spark)
-    base = run_dir(spark, "throughput")
+    base = job_folder(spark, "throughput", folder)
     sources = {t: read_topic(spark, t, root=root) for t in ("commits", "languages", "repos")}
     run(_changes(throughput(sources), f"{base}/changes", f"{base}/checkpoint"))
     return current_rows(read_batches(spark, f"{base}/changes", THROUGHPUT_SCHEMA), ["topic", "minute"])
@@ -188,7 +191,7 @@ def latest_languages(source: DataFrame) -> DataFrame:
 UPSERT_SCHEMA = struct_of(("repo_name", "string"), ("languages", "map<string,bigint>"), ("updated_at", "timestamp"), ("n_versions", "bigint"))
 
 
-def upsert_latest_languages(spark: SparkSession, root: str) -> DataFrame:
+def upsert_latest_languages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Each repository's latest language map, merged as messages arrive.
 
     Every micro-batch upserts the repositories it touched (a new key is
@@ -196,6 +199,6 @@ def upsert_latest_languages(spark: SparkSession, root: str) -> DataFrame:
     the latest version of every key.
     """
     use_utc(spark)
-    base = run_dir(spark, "latest-languages")
+    base = job_folder(spark, "latest-languages", folder)
     run(_changes(latest_languages(read_topic(spark, "languages", root=root)), f"{base}/changes", f"{base}/checkpoint"))
     return current_rows(read_batches(spark, f"{base}/changes", UPSERT_SCHEMA), ["repo_name"])

@@ -6,6 +6,7 @@ from repolens.plans import daily as D
 from repolens.plans import ingest as I
 from repolens.schemas import COMMIT, LANGUAGE, REPO
 from repolens.session import run_database
+from repolens.sources.topics import read_topic
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 
@@ -84,7 +85,7 @@ def test_ingest_round_trip(spark, odd):
 
 def test_backfill_quarantines_what_it_cannot_publish(spark, odd, tmp_path):
     pages = D.backfill_commit_pages(spark, odd, topics_root=f"{tmp_path}/topics", quarantine=f"{tmp_path}/held")
-    published = spark.read.parquet(f"{tmp_path}/topics/commits").count()
+    published = read_topic(spark, "commits", root=f"{tmp_path}/topics", stream=False).count()
     held = spark.read.parquet(f"{tmp_path}/held")
     assert published + held.count() == pages.count()
     assert held.where(F.size("null_fields") == 0).count() == 0
