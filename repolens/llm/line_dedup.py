@@ -6,15 +6,18 @@ from every character of scripts without spaces. MinHash signatures in short
 bands propose pairs, exact Jaccard similarity of the shingle sets confirms them,
 and connected components make groups.
 
-Within a band's bucket every line is compared with one member, the lowest in an
-order that differs from band to band. It is found by a combining aggregate, so a
-bucket of any size costs work in proportion to its lines.
+Within a band's bucket every line is first compared with one member, the lowest
+id. Lines near it are one group already. The others are compared with the whole
+bucket, in blocks of bounded size; where that would be too many pairs, longer keys
+split the bucket first.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +28,14 @@ from repolens.session import work_dir
 SHINGLE = r"(?s)(?<![a-z])(?=(.{1,12}))"
 # Shorter lines are structure (brackets, short headings) and always stay.
 MIN_CHARS = 20
-BANDS, ROWS = 4, 2
+BANDS, ROWS = 6, 2
 SIMILARITY = 0.8
+# Buckets with more pairs than this left to compare are split by longer keys, so many times at most.
+CROWD, SPLITS = 1 << 22, 3
+# Longer keys per line and further hashes in each: 0.9994 of the pairs at the threshold still meet.
+KEYS, LONGER = 14, 4
+# Lines of a bucket that are compared in one go.
+BLOCK = 128
 # Each constant flips other bits, so that another shingle is the smallest.
 _FLIPS = [(0x9E3779B1 * (2 * i + 1)) % (1 << 32) - (1 << 31) for i in range(BANDS * ROWS)]
 
@@ -52,29 +61,87 @@ def signatures(lines: DataFrame) -> DataFrame:
     return each.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *smallest)
 
 
-def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a, b`` of line ids whose shingle sets are at least ``similarity`` alike."""
-    keys = F.array(*(F.struct(
-        F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))).alias("key"),
-        F.col("id").bitwiseXOR(F.xxhash64(F.lit(b))).alias("place")) for b in range(BANDS)))
-    banded = signed.select("id", F.explode(keys).alias("k")).select("id", "k.*")
-    lowest = banded.select("key", "place").groupBy("key").agg(F.min("place").alias("lowest"))
-    # The order is the id with some bits flipped; flipping them again gives the id.
-    other = F.col("lowest").bitwiseXOR(F.col("place")).bitwiseXOR(F.col("id"))
-    pairs = stored(banded.join(lowest, "key").where("place != lowest").select(
-        F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct(), "line-pairs")
+def _seated(rows: DataFrame) -> DataFrame:
+    """Lines ``key, id, open`` that share their bucket, with its lowest open line."""
+    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.when(F.col("open"), F.col("id"))).alias("lowest"))
+    return rows.join(buckets.where("n > 1 and lowest is not null").drop("n"), "key")
+
+
+def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, set``: the hashed shingles of each line in ``ids``."""
     # The text of a line is taken from its first document only, so copies do not pile up.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        signed.select("id", "first"), "id").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("id").alias("wanted"))
+    wanted = ids.join(signed.select("id", "first"), "id").groupBy(F.col("first").alias("doc_id")).agg(
+        F.collect_list("id").alias("wanted"))
     line = F.explode(F.array_distinct(F.split(F.lower("text"), "\n", -1))).alias("line")
-    sets = docs.join(wanted, "doc_id").select("wanted", line).select("wanted", "line", F.xxhash64("line").alias("id")).where(
+    return docs.join(wanted, "doc_id").select("wanted", line).select("wanted", "line", F.xxhash64("line").alias("id")).where(
         F.array_contains("wanted", F.col("id"))).select(
         "id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s))).alias("set"))
-    sets = stored(sets, "line-sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("sa")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("set").alias("sb")), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.where(shared >= similarity * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+
+
+def _alike(a: Column, b: Column, similarity: float) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return shared >= similarity * (F.size(a) + F.size(b) - shared)
+
+
+def _bits(hashes: Column, word: int) -> Column:
+    """One of four 64-bit words of a bitmap with a bit for every hash."""
+    mine = F.filter(hashes, lambda h: F.pmod(h, F.lit(4)) == word)
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 2), F.lit(64)))))
+
+
+def _compare_all(members: DataFrame, similarity: float) -> DataFrame:
+    """Near pairs among ``key, n, id, open, set``, where one line at least is open.
+
+    Each bucket is dealt into parts, and every two parts meet in a row of their own.
+    """
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    bits = [f"bits{i}" for i in range(4)]
+    members = members.select("*", *(_bits(F.col("set"), i).alias(name) for i, name in enumerate(bits)))
+    dealt = members.withColumn("part", F.pmod(F.hash("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = dealt.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
+        F.collect_list(F.struct("id", "open", "part", "set", F.size("set").alias("size"), *bits)).alias("lines"))
+    # Sets are compared where they lie; only near pairs become rows.
+    # Bits that differ are shingles that differ: most pairs are ruled out by their number, without a loss.
+    allowed = (1 - similarity) / (1 + similarity) + 1e-9
+
+    def is_near(a: Column, b: Column) -> Column:
+        differ = sum((F.bit_count(a[name].bitwiseXOR(b[name])) for name in bits[1:]), F.bit_count(a[bits[0]].bitwiseXOR(b[bits[0]])))
+        return (a["id"] < b["id"]) & (differ <= allowed * (a["size"] + b["size"])) & (a["open"] | b["open"]) & (
+            (F.col("low") == F.col("high")) | (a["part"] != b["part"])) & _alike(a["set"], b["set"], similarity)
+
+    near = F.flatten(F.transform("lines", lambda a: F.transform(
+        F.filter("lines", lambda b: is_near(a, b)), lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))))
+    # The outer form, as Spark would evaluate the argument of the plain one twice, to skip empty arrays.
+    return met.select(F.explode_outer(near).alias("pair")).where("pair is not null").select("pair.a", "pair.b")
+
+
+def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs ``a, b`` of line ids whose shingle sets are at least ``similarity`` alike.
+
+    Of lines that are all near one member of their bucket, only the pairs with that member are listed.
+    """
+    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    seated = stored(_seated(signed.select("id", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
+    sets = stored(_line_sets(docs, signed, seated.select("id").distinct()), "line-sets")
+    found = []
+    for level in range(SPLITS + 1):
+        near = _alike(F.col("set"), F.col("lowest_set"), similarity)
+        # Open lines are those that may still be near others of their bucket without being linked to them.
+        judged = stored(seated.where("id != lowest").join(sets, "id").join(sets.toDF("lowest", "lowest_set"), "lowest").select(
+            "key", "id", "lowest", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
+        found.append(judged.where("near").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
+        sizes = judged.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n > 1 and n_open > 0")
+        left = judged.select("key", "id", "open", "set").join(sizes, "key")
+        crowded = F.lit(level < SPLITS) & (F.col("n") * F.col("n_open") > CROWD)
+        found.append(stored(_compare_all(left.where(~crowded), similarity), "line-pairs"))
+        if level == SPLITS or sizes.where(crowded).isEmpty():
+            break
+        longer = F.array(*(F.xxhash64("key", F.lit(k), *(
+            F.array_min(F.transform("set", lambda h, seed=(level * KEYS + k) * LONGER + r: F.hash(h, F.lit(seed))))
+            for r in range(LONGER))) for k in range(KEYS)))
+        seated = stored(_seated(left.where(crowded).select("id", "open", F.explode(longer).alias("key"))), "line-buckets")
+    return reduce(DataFrame.union, found)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -162,6 +162,21 @@ def test_near_equal_lines(spark):
     assert left.keys() == {1, 2, 4, 5} and left[1] == rows[0][1] and left[2].startswith("short\n")
 
 
+@pytest.mark.parametrize("crowd", [line_dedup.CROWD, 50])
+def test_near_lines_meet_in_a_shared_bucket(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    # All lines have the same signature, though only the two of each couple are alike.
+    couples = [words(80) for _ in range(20)]
+    rows = [(2 * i + k, line + end) for i, line in enumerate(couples) for k, end in enumerate(("", " more"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = line_dedup.signatures(line_dedup.lines_of(docs)).select(
+        "id", "first", "last", *(F.lit(0).alias(f"m{i}") for i in range(line_dedup.BANDS * line_dedup.ROWS)))
+    place = {r["id"]: r["first"] for r in signed.select("id", "first").collect()}
+    found = {tuple(sorted((place[r.a], place[r.b]))) for r in line_dedup.near_pairs(docs, signed).collect()}
+    assert found == {(2 * i, 2 * i + 1) for i in range(20)}
+
+
 def test_fingerprints_tell_equality_and_place_of_edits(spark):
     rows = [(1, "a b c d e\nsecond line\n\nthird part"), (2, "a b c d e\nsecond line!\n\nthird part"), (3, ""), (4, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("t", merkle.tree(F.col("text")))
