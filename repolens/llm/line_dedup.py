@@ -26,8 +26,9 @@ from repolens.operators.graph import connected_components
 from repolens.session import work_dir
 
 SHINGLE = r"(?s)(?<![a-z])(?=(.{1,12}))"
-# Shorter lines are structure (brackets, short headings) and always stay.
+# Shorter lines have too few shingles to be nearly equal; only their exact copies are found.
 MIN_CHARS = 20
+NOT_BLANK = r"(?U)\S"
 BANDS, ROWS = 6, 2
 SIMILARITY = 0.8
 # Buckets with more pairs than this left to compare are split by longer keys, so many times at most.
@@ -45,18 +46,20 @@ def shingles(line: Column) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), ``line`` and its ``id`` for lines long enough to compare."""
+    """``doc_id, line_no`` (from 0), ``line`` and its ``id`` for lines that are not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"))
-    return lines.where(F.length(F.trim("line")) >= MIN_CHARS).withColumn("id", F.xxhash64(F.lower("line")))
+    return lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("id", F.xxhash64(F.lower("line")))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
     """Per distinct line: the first and last document with it, and its signature.
 
+    Lines too short for a near match have no signature (nulls).
     Shingles are reduced where they arise; only one row per line and task is shuffled.
     """
-    each = lines.select("id", "doc_id", F.explode(shingles(F.col("line"))).alias("shingle")).select(
-        "id", "doc_id", F.hash("shingle").alias("h"))
+    each = lines.select("id", "doc_id", F.explode_outer(
+        F.when(F.length(F.trim("line")) >= MIN_CHARS, shingles(F.col("line")))).alias("shingle")).select(
+        "id", "doc_id", F.when(F.col("shingle").isNotNull(), F.hash("shingle")).alias("h"))
     smallest = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(_FLIPS)]
     return each.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *smallest)
 
@@ -122,7 +125,7 @@ def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARIT
     Of lines that are all near one member of their bucket, only the pairs with that member are listed.
     """
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    seated = stored(_seated(signed.select("id", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
+    seated = stored(_seated(signed.where("m0 is not null").select("id", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
     sets = stored(_line_sets(docs, signed, seated.select("id").distinct()), "line-sets")
     found = []
     for level in range(SPLITS + 1):
@@ -147,8 +150,8 @@ def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARIT
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, line_no, id`` of every line that repeats an earlier one, exactly or nearly.
 
-    Of each group the line in the lowest ``doc_id`` stays, once. Lines of fewer
-    than ``MIN_CHARS`` characters are never listed.
+    Of each group the line in the lowest ``doc_id`` stays, once. Of lines of
+    fewer than ``MIN_CHARS`` characters only exact repeats are listed, of blank lines none.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -178,7 +181,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
     out = docs.join(gone, "doc_id", "left").withColumn("text", text)
-    return out.where(F.col("_gone").isNull() | (F.length(F.trim("text")) > 0)).select(docs.columns)
+    return out.where(F.col("_gone").isNull() | F.col("text").rlike(NOT_BLANK)).select(docs.columns)
 
 
 def dedup_documents(spark: SparkSession, root: str) -> DataFrame:

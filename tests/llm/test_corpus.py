@@ -157,9 +157,17 @@ def test_near_equal_lines(spark):
     rows = [(1, f"{line}\n\nshort"), (2, f"{near}\nshort\n{words(30)}"), (3, line), (4, None), (5, ""), (6, f"{line}\n{line}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     gone = line_dedup.repeated_lines(docs)
-    assert {(r.doc_id, r.line_no) for r in gone.collect()} == {(2, 0), (3, 0), (6, 0), (6, 1)}
+    assert {(r.doc_id, r.line_no) for r in gone.collect()} == {(2, 0), (2, 1), (3, 0), (6, 0), (6, 1)}
     left = {r.doc_id: r.text for r in line_dedup.drop_lines(docs, gone).collect()}
-    assert left.keys() == {1, 2, 4, 5} and left[1] == rows[0][1] and left[2].startswith("short\n")
+    assert left.keys() == {1, 2, 4, 5} and left[1] == rows[0][1] and left[2] == rows[1][1].split("\n")[2]
+
+
+def test_exact_repeats_of_short_lines(spark):
+    rows = [(1, "Sign in\n\n今天天气很好。"), (2, "今天天气很好。\n\n\nSign in"), (3, "Sign on\n \nSign on")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    gone = line_dedup.repeated_lines(docs)
+    assert {(r.doc_id, r.line_no) for r in gone.collect()} == {(2, 0), (2, 3), (3, 2)}
+    assert {r.doc_id for r in line_dedup.drop_lines(docs, gone).collect()} == {1, 3}
 
 
 @pytest.mark.parametrize("crowd", [line_dedup.CROWD, 50])
