@@ -28,8 +28,9 @@ from repolens.sources.tables import read_table
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-# Labelled documents that the text model is fitted on, at most.
-TRAINING_ROWS = 4_000
+# Labelled documents that the text model is fitted on, shared out evenly among the
+# languages, and how many each language has at least where there are so many.
+TRAINING_ROWS, LANGUAGE_ROWS = 4_000, 100
 # Documents' worth of trust in the level above when counts are smoothed.
 PRIOR_WEIGHT = 20.0
 
@@ -89,12 +90,19 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, label: str = "lang", rows: int = TRAINING_ROWS) -> TextModel:
-    """Fit on at most ``rows`` labelled documents, spread over the table by a hash of their ids."""
+    """Fit on about ``rows`` labelled documents, an equal number of each language.
+
+    A language with fewer documents gives all it has, so none is without a model.
+    They are spread over the table by a hash of their ids.
+    """
     known = docs.where(F.col(label).isNotNull() & (F.length("text") > 0))
-    total = known.count()
-    share = min(1.0, rows / max(total, 1))
-    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    return TextModel.fit([tuple(r) for r in some.select(label, "text").limit(rows).collect()])
+    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    if not counts:
+        return TextModel.fit([])
+    each = max(rows // len(counts), LANGUAGE_ROWS)
+    limits = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, each / n) * (1 << 40)))))
+    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < limits[F.col(label)])
+    return TextModel.fit([tuple(r) for r in some.select(label, "text").collect()])
 
 
 def _scorer(model):

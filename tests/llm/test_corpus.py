@@ -97,6 +97,12 @@ def test_language_held_out_accuracy(spark, sf001):
     assert right > 0.97
 
 
+def test_rare_language_has_a_model(spark):
+    rows = [(i, "en", "the cat and the dog") for i in range(3000)] + [(3000, "el", "η γάτα και ο σκύλος")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert language.fit_text_model(docs, rows=20).languages == ["el", "en", language.UNKNOWN]
+
+
 def test_markup_and_address_decide_short_texts(spark):
     fitted = language.TextModel.fit([("fr", "le la les des une " * 50), ("de", "der die das und ein " * 50)])
     pages = [(i, f"http://a{i % 3}.example.fr/{i}", '<html lang="fr"><p>le la des une les</p>') for i in range(60)]
