@@ -38,7 +38,7 @@ PRIOR_WEIGHT = 20.0
 def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every byte trigram, ASCII letters in lower case, and where each row starts.
 
-    Trigrams do not cross rows and hold only letters and spaces.
+    Trigrams do not cross rows and hold only letters and spaces, one letter at least.
     """
     lower = np.arange(256, dtype=np.uint32)
     lower[65:91] += 32
@@ -52,7 +52,8 @@ def trigrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     letters[48:58] = False
     letters[32] = True
     inside = letters[data]
-    keep = inside[:-2] & inside[1:-1] & inside[2:]
+    space = data == 32
+    keep = inside[:-2] & inside[1:-1] & inside[2:] & ~(space[:-2] & space[1:-1] & space[2:])
     for back in (1, 2):
         edges = starts[1:-1] - back
         keep[edges[(edges >= 0) & (edges < len(keep))]] = False
@@ -110,9 +111,9 @@ def _scorer(model):
         for batch in small_batches(batches, "text"):
             scores = model.value.score(batch["text"])
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * scores.shape[1]
-            yield pa.record_batch([*(batch[c] for c in ("doc_id", "host", "suffix", "declared")),
+            yield pa.record_batch([*(batch[c] for c in ("doc_id", "host", "suffix", "declared", "wordless")),
                                    pa.ListArray.from_arrays(offsets, scores.ravel())],
-                                  ["doc_id", "host", "suffix", "declared", "likelihood"])
+                                  ["doc_id", "host", "suffix", "declared", "wordless", "likelihood"])
     return run
 
 
@@ -130,20 +131,23 @@ def identify(evidence: DataFrame, model: TextModel) -> DataFrame:
 
     Missing evidence (null) adds nothing of its own. Returns ``doc_id, language,
     confidence`` (posterior probability) and ``text_language``, the verdict of the
-    text alone. A text without trigrams is judged by the other evidence.
+    text alone. A text without trigrams is judged by the other evidence and tells
+    nothing about it; one of digits and symbols only is in no language.
     """
     spark = evidence.sparkSession
     ship_package(spark)
     work_dir(spark)
     sent = spark.sparkContext.broadcast(model)
     clean = evidence.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *(
-        F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("host", "suffix", "declared")))
+        F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("host", "suffix", "declared"))).withColumn(
+        "wordless", F.col("text").rlike(r"\S") & ~F.col("text").rlike(r"\p{L}"))
     kind = evidence.schema["doc_id"].dataType.simpleString()
-    scored = clean.mapInArrow(_scorer(sent), f"doc_id {kind}, host string, suffix string, declared string, likelihood array<double>")
+    scored = clean.mapInArrow(_scorer(sent), f"doc_id {kind}, host string, suffix string, declared string, wordless boolean, likelihood array<double>")
     # A few numbers per document; kept so that texts are scored once.
-    scored = scored.withColumn("best", _best(F.col("likelihood"))).checkpoint()
+    scored = scored.withColumn(
+        "best", F.when(~F.col("wordless") & (F.array_max("likelihood") < 0), _best(F.col("likelihood")))).checkpoint()
     n = len(model.languages)
-    counts = F.array(*(F.sum((F.col("best") == i).cast("double")) for i in range(n))).alias("counts")
+    counts = F.array(*(F.count_if(F.col("best") == i).cast("double") for i in range(n))).alias("counts")
     overall = scored.agg(counts).first()[0]
     total = sum(x or 0.0 for x in overall)
     base = F.array(*(F.lit(((x or 0.0) + 1.0) / (total + n)) for x in overall))
@@ -153,14 +157,15 @@ def identify(evidence: DataFrame, model: TextModel) -> DataFrame:
     declared = scored.where(F.col("declared") != "").groupBy("declared").agg(counts).select(
         "declared", _smoothed(F.col("counts"), base).alias("by_declared"))
     fused = scored.join(hosts, ["host", "suffix"]).join(declared, "declared", "left").select(
-        "doc_id", "best", F.transform("likelihood", lambda x, i: x + F.log(F.col("by_host")[i]) + F.coalesce(
+        "doc_id", "best", "wordless", F.transform("likelihood", lambda x, i: x + F.log(F.col("by_host")[i]) + F.coalesce(
             F.log(F.col("by_declared")[i]) - F.log(base[i]), F.lit(0.0))).alias("score"))
     names = F.array(*(F.lit(x) for x in model.languages))
     top = F.array_max("score")
+    confidence = 1.0 / F.aggregate("score", F.lit(0.0), lambda a, x: a + F.exp(x - top))
     return fused.select(
-        "doc_id", names[_best(F.col("score"))].alias("language"),
-        (1.0 / F.aggregate("score", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"),
-        names[F.col("best")].alias("text_language"))
+        "doc_id", F.when(F.col("wordless"), F.lit(UNKNOWN)).otherwise(names[_best(F.col("score"))]).alias("language"),
+        F.when(F.col("wordless"), F.lit(1.0)).otherwise(confidence).alias("confidence"),
+        F.coalesce(F.get(names, F.col("best")), F.lit(UNKNOWN)).alias("text_language"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -112,6 +112,17 @@ def test_markup_and_address_decide_short_texts(spark):
     assert found[99] == "fr" and len(found) == 62
 
 
+def test_texts_without_letters_are_in_no_language(spark):
+    fitted = language.TextModel.fit([("fr", "le la les des une " * 50), ("de", "der die das und ein " * 50)])
+    rows = [(i, "12 + 34   = 46") for i in range(200)] + [(200 + i, "le la des une les") for i in range(5)] + [(300, None), (301, "le")]
+    evidence = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "*", F.lit("host").alias("host"), F.lit(None).alias("suffix"), F.lit(None).alias("declared"))
+    found = {r.doc_id: r.language for r in language.identify(evidence, fitted).collect()}
+    assert {found[i] for i in range(200)} == {language.UNKNOWN}
+    # The numbers on the host do not count as German, so what is too short to tell follows its French texts.
+    assert {found[i] for i in found if i >= 200} == {"fr"}
+
+
 def test_similar_components(docs):
     sets = {}
     for i, t in TEXTS.items():
