@@ -185,10 +185,10 @@ def document_evidence(docs: DataFrame) -> DataFrame:
                        F.lower(F.regexp_extract("lang", r"^([A-Za-z]+)", 1)).alias("declared"))
 
 
-def identify_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Language of every document, with a model fitted on a bounded labelled sample."""
-    docs = read_table(spark, root, "documents")
-    return identify(document_evidence(docs), fit_text_model(docs))
+def identify_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page, with a text model fitted on labelled documents."""
+    model = fit_text_model(read_table(spark, root, "documents"))
+    return identify(page_evidence(read_table(spark, root, "pages")), model).withColumnRenamed("doc_id", "page_id")
 
 
 def keep_languages(docs: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def test_markup_and_address_decide_short_texts(spark):
     assert found[99] == "fr" and len(found) == 62
 
 
+def test_every_page_is_identified(spark, sf001):
+    found = language.identify_pages(spark, sf001)
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    assert found.count() == pages.count() and found.join(pages, "page_id", "left_anti").isEmpty()
+
+
 def test_texts_without_letters_are_in_no_language(spark):
     fitted = language.TextModel.fit([("fr", "le la les des une " * 50), ("de", "der die das und ein " * 50)])
     rows = [(i, "12 + 34   = 46") for i in range(200)] + [(200 + i, "le la des une les") for i in range(5)] + [(300, None), (301, "le")]
