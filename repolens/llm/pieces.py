@@ -25,7 +25,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,7 @@ class PieceEncoder:
         scores = np.array([model.get_score(i) for i in range(size)])
         self.rank = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
         self._index_pairs()
+        self.control = {i for i in range(size) if model.is_control(i)}
         self.spaced = {i for name, i in self.ids.items() if name.startswith(SPACE)}
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -240,7 +241,9 @@ class PieceEncoder:
 
     def decode(self, ids: list[int], begins: bool = True) -> str:
         """The text of ``ids``; where it begins a text, without the space that encoding puts in front."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "each_byte")
+        # Bytes on both sides of a control id never form a character.
+        runs = [ids] if self.control.isdisjoint(ids) else [list(run) for _, run in groupby(ids, self.control.__contains__)]
+        text = "".join(b"".join(map(self.surface.__getitem__, run)).decode("utf-8", "each_byte") for run in runs)
         return text[1:] if begins and next((i for i in ids if self.surface[i]), None) in self.spaced else text
 
 
