@@ -6,10 +6,10 @@ from every character of scripts without spaces. MinHash signatures in short
 bands propose pairs, exact Jaccard similarity of the shingle sets confirms them,
 and connected components make groups.
 
-Within a band's bucket every line is first compared with one member, the lowest
-id. Lines near it are one group already. The others are compared with the whole
-bucket, in blocks of bounded size; where that would be too many pairs, longer keys
-split the bucket first.
+Within a band's bucket every line is first compared with one member, the commonest
+line. Lines near it are one group already. The others are compared with those lines of
+the bucket that no link connects them to yet, in blocks of bounded size; where that would
+be too many pairs, longer keys split the bucket first.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
@@ -35,8 +35,8 @@ SIMILARITY = 0.8
 CROWD, SPLITS = 1 << 22, 3
 # Longer keys per line and further hashes in each: 0.9994 of the pairs at the threshold still meet.
 KEYS, LONGER = 14, 4
-# Lines of a bucket that are compared in one go.
-BLOCK = 128
+# Lines of a bucket that are compared in one go, and lines of a document that are looked up by search.
+BLOCK, SEARCHED = 128, 256
 # Each constant flips other bits, so that another shingle is the smallest.
 _FLIPS = [(0x9E3779B1 * (2 * i + 1)) % (1 << 32) - (1 << 31) for i in range(BANDS * ROWS)]
 
@@ -61,24 +61,31 @@ def signatures(lines: DataFrame) -> DataFrame:
         F.when(F.length(F.trim("line")) >= MIN_CHARS, shingles(F.col("line")))).alias("shingle")).select(
         "id", "doc_id", F.when(F.col("shingle").isNotNull(), F.hash("shingle")).alias("h"))
     smallest = [F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(_FLIPS)]
-    return each.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *smallest)
+    return each.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("weight"), *smallest)
 
 
 def _seated(rows: DataFrame) -> DataFrame:
-    """Lines ``key, id, open`` that share their bucket, with its lowest open line."""
-    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.when(F.col("open"), F.col("id"))).alias("lowest"))
-    return rows.join(buckets.where("n > 1 and lowest is not null").drop("n"), "key")
+    """Lines ``key, id, weight, open`` that share their bucket, with its hub, the commonest open line.
+
+    Variants of a line differ less from the common one than from each other.
+    """
+    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.when(F.col("open"), F.struct("weight", "id")))["id"].alias("hub"))
+    return rows.join(buckets.where("n > 1 and hub is not null").drop("n"), "key")
 
 
 def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, set``: the hashed shingles of each line in ``ids``."""
     # The text of a line is taken from its first document only, so copies do not pile up.
-    wanted = ids.join(signed.select("id", "first"), "id").groupBy(F.col("first").alias("doc_id")).agg(
-        F.collect_list("id").alias("wanted"))
-    line = F.explode(F.array_distinct(F.split(F.lower("text"), "\n", -1))).alias("line")
-    return docs.join(wanted, "doc_id").select("wanted", line).select("wanted", "line", F.xxhash64("line").alias("id")).where(
-        F.array_contains("wanted", F.col("id"))).select(
-        "id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s))).alias("set"))
+    homes = ids.join(signed.select("id", F.col("first").alias("doc_id")), "id")
+    wanted = homes.groupBy("doc_id").agg(F.collect_list("id").alias("wanted"))
+    lines = F.array_distinct(F.split(F.lower("text"), "\n", -1))
+    held, few = docs.join(wanted, "doc_id"), F.size("wanted") <= SEARCHED
+    searched = F.filter(lines, lambda line: F.array_contains("wanted", F.xxhash64(line)))
+    found = held.where(few).select(F.explode(searched).alias("line")).select("line", F.xxhash64("line").alias("id"))
+    # Searching a long list for each of many lines would take the square of their number.
+    many = held.where(~few).select("doc_id", F.explode(lines).alias("line")).withColumn("id", F.xxhash64("line"))
+    found = found.union(many.join(homes, ["doc_id", "id"]).select("line", "id"))
+    return found.select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s))).alias("set"))
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
@@ -94,56 +101,54 @@ def _bits(hashes: Column, word: int) -> Column:
 
 
 def _compare_all(members: DataFrame, similarity: float) -> DataFrame:
-    """Near pairs among ``key, n, id, open, set``, where one line at least is open.
+    """Links ``a, b`` between the groups of near lines among ``key, n, id, root, open, set``, where one line at least is open.
 
-    Each bucket is dealt into parts, and every two parts meet in a row of their own.
+    Each bucket is dealt into parts of bounded size, and every open line meets every part.
     """
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     bits = [f"bits{i}" for i in range(4)]
-    members = members.select("*", *(_bits(F.col("set"), i).alias(name) for i, name in enumerate(bits)))
-    dealt = members.withColumn("part", F.pmod(F.hash("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    met = dealt.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
-        F.collect_list(F.struct("id", "open", "part", "set", F.size("set").alias("size"), *bits)).alias("lines"))
-    # Sets are compared where they lie; only near pairs become rows.
-    # Bits that differ are shingles that differ: most pairs are ruled out by their number, without a loss.
+    lines = members.select("key", "id", "root", "open", "set", F.size("set").alias("size"), parts.alias("parts"),
+                           *(_bits(F.col("set"), i).alias(name) for i, name in enumerate(bits)))
+    dealt = lines.withColumn("part", F.pmod(F.hash("id"), F.col("parts"))).drop("parts")
+    asking = lines.where("open").select(*(F.col(c).alias(f"my_{c}") for c in ("id", "root", "set", "size", *bits)), "key",
+                                        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    # Bits that differ are shingles that differ: most pairs are ruled out by their number.
     allowed = (1 - similarity) / (1 + similarity) + 1e-9
-
-    def is_near(a: Column, b: Column) -> Column:
-        differ = sum((F.bit_count(a[name].bitwiseXOR(b[name])) for name in bits[1:]), F.bit_count(a[bits[0]].bitwiseXOR(b[bits[0]])))
-        return (a["id"] < b["id"]) & (differ <= allowed * (a["size"] + b["size"])) & (a["open"] | b["open"]) & (
-            (F.col("low") == F.col("high")) | (a["part"] != b["part"])) & _alike(a["set"], b["set"], similarity)
-
-    near = F.flatten(F.transform("lines", lambda a: F.transform(
-        F.filter("lines", lambda b: is_near(a, b)), lambda b: F.struct(a["id"].alias("a"), b["id"].alias("b")))))
-    # The outer form, as Spark would evaluate the argument of the plain one twice, to skip empty arrays.
-    return met.select(F.explode_outer(near).alias("pair")).where("pair is not null").select("pair.a", "pair.b")
+    differ = reduce(Column.__add__, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"my_{name}"))) for name in bits))
+    near = (F.col("my_root") != F.col("root")) & (~F.col("open") | (F.col("my_id") < F.col("id"))) & (
+        differ <= allowed * (F.col("my_size") + F.col("size"))) & _alike(F.col("my_set"), F.col("set"), similarity)
+    return asking.join(dealt, ["key", "part"]).where(near).select(F.col("my_root").alias("a"), F.col("root").alias("b")).distinct()
 
 
-def near_pairs(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a, b`` of line ids whose shingle sets are at least ``similarity`` alike.
+def near_links(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a, b`` between line ids that connect all lines of a bucket whose shingle sets are ``similarity`` alike.
 
-    Of lines that are all near one member of their bucket, only the pairs with that member are listed.
+    Lines that other links connect already are not compared with each other.
     """
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    seated = stored(_seated(signed.where("m0 is not null").select("id", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
+    seated = stored(_seated(signed.where("m0 is not null").select(
+        "id", "weight", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
     sets = stored(_line_sets(docs, signed, seated.select("id").distinct()), "line-sets")
     found = []
     for level in range(SPLITS + 1):
-        near = _alike(F.col("set"), F.col("lowest_set"), similarity)
+        near = _alike(F.col("set"), F.col("hub_set"), similarity)
         # Open lines are those that may still be near others of their bucket without being linked to them.
-        judged = stored(seated.where("id != lowest").join(sets, "id").join(sets.toDF("lowest", "lowest_set"), "lowest").select(
-            "key", "id", "lowest", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
-        found.append(judged.where("near").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
-        sizes = judged.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n > 1 and n_open > 0")
-        left = judged.select("key", "id", "open", "set").join(sizes, "key")
+        judged = stored(seated.where("id != hub").join(sets, "id").join(sets.toDF("hub", "hub_set"), "hub").select(
+            "key", "id", "weight", "hub", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
+        found.append(judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        roots = stored(connected_components(reduce(DataFrame.union, found)).toDF("id", "root"), "line-groups")
+        grouped = judged.select("key", "id", "weight", "open", "set").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"),
+                                           (F.min("root") < F.max("root")).alias("several")).where("several and n_open > 0").drop("several")
+        left = grouped.join(sizes, "key")
         crowded = F.lit(level < SPLITS) & (F.col("n") * F.col("n_open") > CROWD)
-        found.append(stored(_compare_all(left.where(~crowded), similarity), "line-pairs"))
+        found.append(stored(_compare_all(left.where(~crowded), similarity), "line-links"))
         if level == SPLITS or sizes.where(crowded).isEmpty():
             break
         longer = F.array(*(F.xxhash64("key", F.lit(k), *(
             F.array_min(F.transform("set", lambda h, seed=(level * KEYS + k) * LONGER + r: F.hash(h, F.lit(seed))))
             for r in range(LONGER))) for k in range(KEYS)))
-        seated = stored(_seated(left.where(crowded).select("id", "open", F.explode(longer).alias("key"))), "line-buckets")
+        seated = stored(_seated(left.where(crowded).select("id", "weight", "open", F.explode(longer).alias("key"))), "line-buckets")
     return reduce(DataFrame.union, found)
 
 
@@ -157,7 +162,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lines = lines_of(docs)
     signed = stored(signatures(lines), "line-signatures")
-    groups = connected_components(near_pairs(docs, signed, similarity))
+    groups = connected_components(near_links(docs, signed, similarity))
     members = groups.join(signed.select(F.col("id").alias("node"), "first"), "node")
     kept = members.groupBy("root").agg(F.min(F.struct("first", "node")).alias("kept"))
     losers = members.join(kept, "root").where("node != kept.node").select(F.col("node").alias("id"), F.lit(True).alias("loser"))
@@ -176,12 +181,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` without the lines listed in ``repeated``, and without documents that lose all their text."""
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    name = "_gone"
+    while name in docs.columns:
+        name += "_"
+    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias(name))
     lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(name))
+    # As the element of an array the lines are split once, not again for every line.
+    joined = F.transform(F.array(lines), lambda all_: F.array_join(F.transform(left, lambda i: all_[i]), "\n"))[0]
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(joined)
     out = docs.join(gone, "doc_id", "left").withColumn("text", text)
-    return out.where(F.col("_gone").isNull() | F.col("text").rlike(NOT_BLANK)).select(docs.columns)
+    return out.where(F.col(name).isNull() | F.col("text").rlike(NOT_BLANK)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def dedup_documents(spark: SparkSession, root: str) -> DataFrame:

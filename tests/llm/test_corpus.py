@@ -202,9 +202,9 @@ def test_near_lines_meet_in_a_shared_bucket(spark, monkeypatch, crowd):
     rows = [(2 * i + k, line + end) for i, line in enumerate(couples) for k, end in enumerate(("", " more"))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     signed = line_dedup.signatures(line_dedup.lines_of(docs)).select(
-        "id", "first", "last", *(F.lit(0).alias(f"m{i}") for i in range(line_dedup.BANDS * line_dedup.ROWS)))
+        "id", "first", "last", "weight", *(F.lit(0).alias(f"m{i}") for i in range(line_dedup.BANDS * line_dedup.ROWS)))
     place = {r["id"]: r["first"] for r in signed.select("id", "first").collect()}
-    found = {tuple(sorted((place[r.a], place[r.b]))) for r in line_dedup.near_pairs(docs, signed).collect()}
+    found = {tuple(sorted((place[r.a], place[r.b]))) for r in line_dedup.near_links(docs, signed).collect()}
     assert found == {(2 * i, 2 * i + 1) for i in range(20)}
 
 
