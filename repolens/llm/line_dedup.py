@@ -25,7 +25,8 @@ from repolens.llm.texts import read_documents, stored
 from repolens.operators.graph import connected_components
 from repolens.session import work_dir
 
-SHINGLE = r"(?s)(?<![a-z])(?=(.{1,12}))"
+# Captures at a place, then skips to the next one.
+SHINGLE = r"(?s)(?=(.{1,12}))[a-z]*+.?"
 # Shorter lines have too few shingles to be nearly equal; only their exact copies are found.
 MIN_CHARS = 20
 NOT_BLANK = r"(?U)\S"
@@ -120,36 +121,47 @@ def _compare_all(members: DataFrame, similarity: float) -> DataFrame:
     return asking.join(dealt, ["key", "part"]).where(near).select(F.col("my_root").alias("a"), F.col("root").alias("b")).distinct()
 
 
-def near_links(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``a, b`` between line ids that connect all lines of a bucket whose shingle sets are ``similarity`` alike.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id, root``) after joining those that ``links`` (``a, b``) connect; few links are cheap."""
+    if links.isEmpty():
+        return groups
+    for end in "ab":
+        links = links.join(groups.toDF(end, f"{end}_root"), end, "left").withColumn(end, F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
+    joined = stored(connected_components(links).toDF("root", "above"), "line-merges")
+    moved = groups.join(joined, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
+    return stored(moved.union(joined.toDF("id", "root").join(groups, "id", "left_anti")), "line-groups")
 
-    Lines that other links connect already are not compared with each other.
+
+def near_groups(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``id, root`` of lines connected by pairs whose shingle sets are at least ``similarity`` alike.
+
+    Lines of one group are not compared with each other again.
     """
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     seated = stored(_seated(signed.where("m0 is not null").select(
         "id", "weight", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
     sets = stored(_line_sets(docs, signed, seated.select("id").distinct()), "line-sets")
-    found = []
+    groups = None
     for level in range(SPLITS + 1):
         near = _alike(F.col("set"), F.col("hub_set"), similarity)
         # Open lines are those that may still be near others of their bucket without being linked to them.
         judged = stored(seated.where("id != hub").join(sets, "id").join(sets.toDF("hub", "hub_set"), "hub").select(
             "key", "id", "weight", "hub", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
-        found.append(judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-        roots = stored(connected_components(reduce(DataFrame.union, found)).toDF("id", "root"), "line-groups")
-        grouped = judged.select("key", "id", "weight", "open", "set").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        links = judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        groups = _merged(groups, links) if groups else stored(connected_components(links).toDF("id", "root"), "line-groups")
+        grouped = judged.select("key", "id", "weight", "open", "set").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
         sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"),
                                            (F.min("root") < F.max("root")).alias("several")).where("several and n_open > 0").drop("several")
         left = grouped.join(sizes, "key")
         crowded = F.lit(level < SPLITS) & (F.col("n") * F.col("n_open") > CROWD)
-        found.append(stored(_compare_all(left.where(~crowded), similarity), "line-links"))
+        groups = _merged(groups, stored(_compare_all(left.where(~crowded), similarity), "line-links"))
         if level == SPLITS or sizes.where(crowded).isEmpty():
             break
         longer = F.array(*(F.xxhash64("key", F.lit(k), *(
             F.array_min(F.transform("set", lambda h, seed=(level * KEYS + k) * LONGER + r: F.hash(h, F.lit(seed))))
             for r in range(LONGER))) for k in range(KEYS)))
         seated = stored(_seated(left.where(crowded).select("id", "weight", "open", F.explode(longer).alias("key"))), "line-buckets")
-    return reduce(DataFrame.union, found)
+    return groups
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -162,7 +174,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lines = lines_of(docs)
     signed = stored(signatures(lines), "line-signatures")
-    groups = connected_components(near_links(docs, signed, similarity))
+    groups = near_groups(docs, signed, similarity).toDF("node", "root")
     members = groups.join(signed.select(F.col("id").alias("node"), "first"), "node")
     kept = members.groupBy("root").agg(F.min(F.struct("first", "node")).alias("kept"))
     losers = members.join(kept, "root").where("node != kept.node").select(F.col("node").alias("id"), F.lit(True).alias("loser"))

@@ -204,8 +204,10 @@ def test_near_lines_meet_in_a_shared_bucket(spark, monkeypatch, crowd):
     signed = line_dedup.signatures(line_dedup.lines_of(docs)).select(
         "id", "first", "last", "weight", *(F.lit(0).alias(f"m{i}") for i in range(line_dedup.BANDS * line_dedup.ROWS)))
     place = {r["id"]: r["first"] for r in signed.select("id", "first").collect()}
-    found = {tuple(sorted((place[r.a], place[r.b]))) for r in line_dedup.near_links(docs, signed).collect()}
-    assert found == {(2 * i, 2 * i + 1) for i in range(20)}
+    groups = {}
+    for r in line_dedup.near_groups(docs, signed).collect():
+        groups.setdefault(r.root, []).append(place[r.id])
+    assert sorted(map(sorted, groups.values())) == [[2 * i, 2 * i + 1] for i in range(20)]
 
 
 def test_fingerprints_tell_equality_and_place_of_edits(spark):
