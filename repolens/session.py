@@ -117,6 +117,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, in whichever store the path names, unless it exists."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(target)
+
+
 _SHIPPED_CONF = "spark.repolens.shippedTo"
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolens.functions.frames import decode_frames
-from repolens.schemas import COMMIT, LANGUAGE, TOPIC_RECORDS, struct_of
+from repolens.schemas import COMMIT, TOPIC_RECORDS, struct_of
 from repolens.session import job_folder, use_utc
 from repolens.sources.topics import read_topic
 from repolens.streaming.landing import (
@@ -175,30 +175,3 @@ def stream_topic_throughput(spark: SparkSession, root: str, folder: str | None =
     sources = {t: read_topic(spark, t, root=root) for t in ("commits", "languages", "repos")}
     run(_changes(throughput(sources), f"{base}/changes", f"{base}/checkpoint"))
     return current_rows(read_batches(spark, f"{base}/changes", THROUGHPUT_SCHEMA), ["topic", "minute"])
-
-
-# ---------------------------------------------------------------- upsert
-
-def latest_languages(source: DataFrame) -> DataFrame:
-    valid = decode_frames(source, LANGUAGE).where(F.col("error").isNull())
-    order = F.struct("timestamp", "partition", "offset")
-    return valid.groupBy("repo_name").agg(
-        F.max_by(F.struct("languages", F.col("timestamp").alias("updated_at")), order).alias("v"),
-        F.count("*").alias("n_versions"),
-    ).select("repo_name", "v.languages", "v.updated_at", "n_versions")
-
-
-UPSERT_SCHEMA = struct_of(("repo_name", "string"), ("languages", "map<string,bigint>"), ("updated_at", "timestamp"), ("n_versions", "bigint"))
-
-
-def upsert_latest_languages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Each repository's latest language map, merged as messages arrive.
-
-    Every micro-batch upserts the repositories it touched (a new key is
-    inserted, a newer map replaces the older one); the table read back is
-    the latest version of every key.
-    """
-    use_utc(spark)
-    base = job_folder(spark, "latest-languages", folder)
-    run(_changes(latest_languages(read_topic(spark, "languages", root=root)), f"{base}/changes", f"{base}/checkpoint"))
-    return current_rows(read_batches(spark, f"{base}/changes", UPSERT_SCHEMA), ["repo_name"])

@@ -15,6 +15,7 @@ from repolens.sources.topics import read_topic
 from repolens.streaming import evolution as EV
 from repolens.streaming import landing as LD
 from repolens.streaming import pipelines as P
+from repolens.streaming import language_tables as LT
 from repolens.streaming import stateful as S
 
 
@@ -174,7 +175,7 @@ def test_throughput(spark, request, which):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_upsert_latest_languages(spark, request, which):
     root = request.getfixturevalue(which)
-    got = {r.repo_name: (dict(r.languages), r.n_versions) for r in S.upsert_latest_languages(spark, root).collect()}
+    got = {r.repo_name: (dict(r.languages), r.n_versions) for r in LT.upsert_latest_languages(spark, root).collect()}
     best = {}
     n = collections.Counter()
     for r in batch_decoded(spark, root, "languages", LANGUAGE).where("error is null").collect():
