@@ -124,6 +124,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(target)
 
 
+def rename_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder another name; in one step where the store can do that."""
+    context = spark.sparkContext
+    paths = [context._jvm.org.apache.hadoop.fs.Path(p) for p in (path, to)]
+    if not paths[0].getFileSystem(context._jsc.hadoopConfiguration()).rename(*paths):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 _SHIPPED_CONF = "spark.repolens.shippedTo"
 
 

@@ -8,6 +8,7 @@ replaces its own output and never duplicates it.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from repolens.session import path_exists
+from repolens.session import path_exists, rename_folder
 from repolens.sinks.tables import overwrite_partitions
 
 BATCH_COL = "batch_id"
@@ -79,6 +80,34 @@ def insert_batch(df: DataFrame, table: str, batch_id: int) -> None:
     overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table)
 
 
+def create_folder_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+    """An external Parquet table of all files below ``path``, however its folders are arranged."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {BATCH_COL} bigint) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table))
+
+
+def add_batch_folder(df: DataFrame, table: str, batch_id: int, options: dict | None = None) -> None:
+    """Add one micro-batch to a folder table: its files appear together, and a replayed batch adds nothing."""
+    spark = df.sparkSession
+    folder = table_location(spark, table)
+    if path_exists(spark, f"{folder}/batch-{batch_id}"):
+        return
+    # Readers ignore folders whose name begins with an underscore.
+    staged = f"{folder}/_batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.options(**(options or {})).parquet(staged)
+    rename_folder(spark, staged, f"{folder}/batch-{batch_id}")
+    spark.catalog.refreshTable(table)
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All landed batches under ``path`` (empty when none landed yet)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
