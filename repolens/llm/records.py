@@ -64,6 +64,13 @@ def unframe(data: bytes, at: int = 0) -> tuple[bytes, int]:
     return payload, at + length + FOOTER.size
 
 
+def _folded(text: bytes) -> list[bytes]:
+    """Words in lower case, but for those that may hold a control token, which only match as written."""
+    if b"<|" in text:
+        return [w if b"<|" in w else w.lower() for w in text.split(b" ")]
+    return text.lower().split(b" ")
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins across white space.
 
@@ -101,7 +108,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian integers."""
-        split = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
+        split = [_folded(t.replace(b"\n", b" ")) for t in texts]
         # Looks up the texts' words only; a set difference would walk the whole cache.
         unknown = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
         if len(self.words) + len(unknown) > CACHED_WORDS:

@@ -60,6 +60,16 @@ def test_records_round_trip(docs):
         start += len(ids)
 
 
+def test_control_tokens_in_texts_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], records.TOKENIZER)
+    plain, own = Tokenizer.from_file(path), records.WordEncoder(path)
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|> b", "A<|endoftext|>B <|StartOfText|>", "<| X |> <|endoftext|", "plain Text"]
+    for text, ids in zip(texts, own.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, own.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_damaged_record_is_found():
     data = bytearray(records.frame(b"payload"))
     assert records.unframe(bytes(data)) == (b"payload", len(data))
