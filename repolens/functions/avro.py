@@ -118,5 +118,11 @@ def null_fields(record: Record, columns: dict[str, Column] | None = None) -> Col
 
 
 def encode_messages(df, record: Record, schema_id: int | None = None, out_col: str = "value"):
-    """Add ``out_col`` with every row encoded as a framed message of ``record``."""
-    return df.withColumn(out_col, encode_message(record, schema_id))
+    """Add ``out_col`` with every row encoded as a framed message of ``record``.
+
+    A null in a required field fails the job with an error that names the field.
+    """
+    missing = F.array_join(null_fields(record), ", ")
+    message = F.when(missing == "", encode_message(record, schema_id)).otherwise(
+        F.raise_error(F.concat(F.lit(f"null in required field of {record.name}: "), missing)))
+    return df.withColumn(out_col, message)
