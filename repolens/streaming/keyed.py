@@ -58,11 +58,16 @@ def merge_batch(table: str, path: str, changes: DataFrame, key: str, merge: Call
         target = f"{path.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         (merged.select(*names, F.lit(batch_id).cast("bigint").alias(BATCH_COL), bucket_of(key, buckets).alias(BUCKET_COL))
          .repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(target))
+        places = {b: f"PARTITION ({BUCKET_COL}={b})" for b in open_}
+        known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
         for b in open_:
-            place = f"PARTITION ({BUCKET_COL}={b})"
             make_folder(spark, f"{target}/{BUCKET_COL}={b}")  # a bucket may have no rows left
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {place} LOCATION '{target}/{BUCKET_COL}={b}'")
-            spark.sql(f"ALTER TABLE {table} {place} SET LOCATION '{target}/{BUCKET_COL}={b}'")
+        new = [f"{places[b]} LOCATION '{target}/{BUCKET_COL}={b}'" for b in open_ if f"{BUCKET_COL}={b}" not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+        for b in open_:
+            if f"{BUCKET_COL}={b}" in known:
+                spark.sql(f"ALTER TABLE {table} {places[b]} SET LOCATION '{target}/{BUCKET_COL}={b}'")
         spark.catalog.refreshTable(table)
     changes.unpersist()
     return spark.table(table).where(F.col(BUCKET_COL).isin(touched))
