@@ -232,7 +232,7 @@ def test_fingerprints_tell_equality_and_place_of_edits(spark):
 def test_next_document_wraps_around(texts):
     ids = sorted(TEXTS)
     for blocks in (1, 5):
-        got = {r.doc_id: r.following for r in merkle.with_next(texts, F.col("doc_id"), blocks).collect()}
+        got = {r.doc_id: r.next_doc_id for r in merkle.with_next(texts, ["doc_id"], blocks).collect()}
         assert got == dict(zip(ids, ids[1:] + ids[:1]))
 
 
