@@ -16,6 +16,7 @@ Everything is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -133,14 +134,21 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``id, root`` of lines connected by pairs whose shingle sets are at least ``similarity`` alike.
+    """``id, root`` of lines connected by pairs whose shingle sets are at least ``similarity`` alike."""
+    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    keyed = signed.where("m0 is not null").select("id", "weight", F.explode(keys).alias("key"))
+    return group_alike(keyed, lambda ids: _line_sets(docs, signed, ids), similarity)
+
 
-    Lines of one group are not compared with each other again.
+def group_alike(keyed: DataFrame, find_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """``id, root`` of all that pairs connect which share a key and whose sets are at least ``similarity`` alike.
+
+    ``keyed`` has a row ``id, weight, key`` for every band key. ``find_sets`` gives ``id, set``
+    (an array of integers) for a table of ids; it is asked only for those that share a key.
+    Members of one group are not compared with each other again.
     """
-    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    seated = stored(_seated(signed.where("m0 is not null").select(
-        "id", "weight", F.lit(True).alias("open"), F.explode(keys).alias("key"))), "line-buckets")
-    sets = stored(_line_sets(docs, signed, seated.select("id").distinct()), "line-sets")
+    seated = stored(_seated(keyed.withColumn("open", F.lit(True))), "line-buckets")
+    sets = stored(find_sets(seated.select("id").distinct()), "line-sets")
     groups = None
     for level in range(SPLITS + 1):
         near = _alike(F.col("set"), F.col("hub_set"), similarity)
