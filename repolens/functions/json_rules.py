@@ -1,10 +1,7 @@
-"""JSON record rules of the three JSON topics, as variant expressions.
+"""Record rules of the three JSON topics.
 
-A document (white space around it allowed) must be one JSON object.
-Required fields must be present and not null; other fields are allowed.
-An integer is a JSON number with no non-zero fraction; a quoted number is
-a string. Parsing and every check run in the JVM (``try_parse_json`` and
-variant functions), so validation keeps whole-stage code generation.
+Each topic has a JSON Schema document; ``json_schema`` compiles it to column
+expressions. A record (white space around it allowed) must be one JSON object.
 """
 
 from __future__ import annotations
@@ -12,112 +9,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _is_string(v: Column) -> Column:
-    return _type(v) == "STRING"
-
-
-def _is_number(v: Column) -> Column:
-    t = _type(v)
-    return t.isin(*_NUMERIC) | t.startswith("DECIMAL")
-
-
-def _as_double(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "double")
-
-
-def _is_integer(v: Column) -> Column:
-    """A number without a fraction, judged by its decimal digits; only numbers beyond
-    38 digits or in exponent notation are doubles."""
-    d = _as_double(v)
-    digits = F.try_variant_get(v, "$", "string")
-    return _is_number(v) & F.when(_type(v).isin("DOUBLE", "FLOAT"), d == F.rint(d)).otherwise(digits.rlike(r"^-?\d+(\.0*)?$"))
-
-
-def _non_negative_integer(v: Column) -> Column:
-    return _is_integer(v) & (_as_double(v) >= 0)
-
-
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
-
-
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
+from repolens.functions.json_schema import kind, violations
+
+TOPIC_SCHEMAS = {
+    "commits-json": {
+        "type": "object",
+        "required": ["repo_names", "commit", "author", "date"],
+        "properties": {
+            "repo_names": {"type": "array", "items": {"type": "string"}},
+            "commit": {"type": "string"},
+            "author": {"type": "string"},
+            "date": {"type": "integer", "minimum": 0},
+        },
+    },
+    "languages-json": {
+        "type": "object",
+        "required": ["repo_name", "languages"],
+        "properties": {
+            "repo_name": {"type": "string"},
+            "languages": {"type": "object", "additionalProperties": {"type": "integer", "minimum": 0}},
+        },
+    },
+    "repos-json": {"type": "object", "required": ["repo_name"], "properties": {"repo_name": {"type": "string"}}},
+}
 
 
 def parsed(value: Column) -> Column:
     """The document as a variant, null unless it is one JSON object."""
-    # The parser ignores what follows the first value. Inside an object that ends with
-    # a hash of the text, anything that follows breaks the object or hides the hash.
+    # The parser ignores what follows the first value. In an array that ends with a hash of
+    # the text, anything that follows breaks the array or moves the hash from its place.
     mark = F.xxhash64(value)
-    whole = F.try_parse_json(F.concat(F.lit('{"doc":'), F.trim(value), F.lit(',"mark":'), mark.cast("string"), F.lit("}")))
-    doc = F.try_variant_get(whole, "$.doc", "variant")
-    return F.when((F.try_variant_get(whole, "$.mark", "long") == mark) & _type(doc).startswith("OBJECT"), doc)
-
-
-def _required(doc: Column, name: str, ok: Column, what: str) -> list[Column]:
-    v = _field(doc, name)
-    return [
-        F.when(doc.isNotNull() & ~_present(v), F.lit(f"{name}: required field missing or null")),
-        F.when(doc.isNotNull() & _present(v) & ~F.coalesce(ok, F.lit(False)), F.lit(f"{name}: must be {what}")),
-    ]
-
+    whole = F.try_parse_json(F.concat(F.lit("["), F.trim(value), F.lit(","), mark.cast("string"), F.lit("]")))
+    doc = F.try_variant_get(whole, "$[0]", "variant")
+    return F.when((F.try_variant_get(whole, "$[1]", "long") == mark) & kind(doc).startswith("OBJECT"), doc)
 
-def commit_checks(doc: Column) -> list[Column]:
-    names = _field(doc, "repo_names")
-    items = F.try_variant_get(names, "$", "array<variant>")
-    names_ok = _type(names).startswith("ARRAY") & F.forall(items, lambda x: _is_string(x))
-    return (
-        _required(doc, "repo_names", names_ok, "an array of strings")
-        + _required(doc, "commit", _is_string(_field(doc, "commit")), "a string")
-        + _required(doc, "author", _is_string(_field(doc, "author")), "a string")
-        + _required(doc, "date", _non_negative_integer(_field(doc, "date")), "an integer >= 0")
-    )
-
-
-def language_checks(doc: Column) -> list[Column]:
-    langs = _field(doc, "languages")
-    sizes = F.map_values(F.try_variant_get(langs, "$", "map<string,variant>"))
-    langs_ok = _type(langs).startswith("OBJECT") & F.forall(sizes, lambda x: _non_negative_integer(x))
-    return _required(doc, "repo_name", _is_string(_field(doc, "repo_name")), "a string") + _required(
-        doc, "languages", langs_ok, "an object of integers >= 0"
-    )
-
-
-def repo_checks(doc: Column) -> list[Column]:
-    return _required(doc, "repo_name", _is_string(_field(doc, "repo_name")), "a string")
-
-
-TOPIC_CHECKS = {
-    "commits-json": commit_checks,
-    "languages-json": language_checks,
-    "repos-json": repo_checks,
-}
 
+def json_errors(doc: Column, topic: Column | str, schemas: dict[str, dict] | None = None) -> Column:
+    """Array of rule violations of a ``parsed`` record under its topic's schema; empty when valid.
 
-def json_errors(value: Column, topic: Column | str) -> Column:
-    """Array of rule violations for the topic's record; empty when valid."""
-    doc = parsed(value)
-    topic_col = F.lit(topic) if isinstance(topic, str) else topic
-    not_object = F.when(doc.isNull(), F.lit("value: not a single JSON object"))
-    branches = None
-    for name, checks in TOPIC_CHECKS.items():
-        errs = F.array_compact(F.array(not_object, *checks(doc)))
-        branches = (F.when(topic_col == name, errs) if branches is None else branches.when(topic_col == name, errs))
-    unknown = F.array(F.concat(F.lit("topic: no schema for "), F.coalesce(topic_col, F.lit("null"))))
-    return branches.otherwise(unknown)
+    Give ``doc`` as a column of its own, so that the text is parsed once and not for every rule.
+    """
+    topic = F.lit(topic) if isinstance(topic, str) else topic
+    errors = F.when(doc.isNull(), F.array(F.lit("value: not a single JSON object")))
+    for name, schema in (TOPIC_SCHEMAS if schemas is None else schemas).items():
+        errors = errors.when(topic == name, violations(schema, doc))
+    return errors.otherwise(F.array(F.concat(F.lit("topic: no schema for "), F.coalesce(topic, F.lit("null")))))
 
 
-def typed_commit(value: Column) -> list[Column]:
-    """The commit record's fields from a valid document, typed."""
-    doc = parsed(value)
+def typed_commit(doc: Column) -> list[Column]:
+    """The commit record's fields from a valid ``parsed`` document, typed."""
     return [
         F.try_variant_get(doc, "$.repo_names", "array<string>").alias("repo_names"),
         F.try_variant_get(doc, "$.commit", "string").alias("commit"),

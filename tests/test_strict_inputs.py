@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.functions.json_rules import _is_integer, parsed
+from repolens.functions.json_rules import parsed
+from repolens.functions.json_schema import is_integer
 from repolens.plans.ingest import language_message_rows
 from repolens.plans.topics import quarantine
 from repolens.session import run_dir
@@ -23,7 +24,7 @@ def test_one_json_object_and_nothing_else(spark, text, ok):
     ("1.00000000000000000001", False), ("9007199254740993.5", False), ("1.5", False),
 ])
 def test_integers_are_judged_exactly(spark, number, ok):
-    row = spark.createDataFrame([(number,)], "v string").select(_is_integer(F.parse_json("v"))).first()
+    row = spark.createDataFrame([(number,)], "v string").select(is_integer(F.parse_json("v"))).first()
     assert row[0] is ok
 
 
