@@ -66,11 +66,16 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet
        .save(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"))
 
 
-def create_batch_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
-    """An external Parquet table over ``path`` partitioned by batch id."""
+def create_batch_table(spark: SparkSession, table: str, schema: T.StructType, path: str, lookup: str | None = None) -> None:
+    """An external Parquet table over ``path`` partitioned by batch id.
+
+    Its files hold a Bloom filter of the column ``lookup``, so that a search for one
+    value skips the row groups without it.
+    """
+    options = f"OPTIONS ('parquet.bloom.filter.enabled#{lookup}' 'true') " if lookup else ""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {BATCH_COL} bigint) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {BATCH_COL} bigint) USING parquet {options}"
         f"PARTITIONED BY ({BATCH_COL}) LOCATION '{path}'"
     )
 
