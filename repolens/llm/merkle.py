@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from repolens.llm.texts import read_documents
 
-# Scripts written without spaces: each character counts as a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Scripts written without spaces (Thai and Lao, Burmese, Khmer, kana, Chinese): each character counts as a word.
+# Plain ranges, as looking up the script of every character takes many times as long.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
 # A word with the white space around it; very long words are cut. The matches cover every character.
 WORD = rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,40}})\s*|\s+"
 # One word in so many ends a phrase.
