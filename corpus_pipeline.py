@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repolens.llm import bpe, decontaminate, language, line_dedup, similarity_join
-from repolens.llm.texts import stored
+from repolens.sinks.tables import stored
 from repolens.sources.tables import read_table
 
 # Near-duplicates share at least 80 % of their five-word shingles.

@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from repolens.llm.texts import stored
 from repolens.session import ship_package
+from repolens.sinks.tables import stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 KEEP, REROLE, DELETE, INSERT = 0, 1, 2, 5

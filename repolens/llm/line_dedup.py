@@ -22,9 +22,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import read_documents, stored
+from repolens.llm.texts import read_documents
 from repolens.operators.graph import connected_components
+from repolens.operators.joins import by_shuffle
 from repolens.session import work_dir
+from repolens.sinks.tables import stored
 
 # Captures at a place, then skips to the next one.
 SHINGLE = r"(?s)(?=(.{1,12}))[a-z]*+.?"
@@ -72,21 +74,21 @@ def _seated(rows: DataFrame) -> DataFrame:
     Variants of a line differ less from the common one than from each other.
     """
     buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.when(F.col("open"), F.struct("weight", "id")))["id"].alias("hub"))
-    return rows.join(buckets.where("n > 1 and hub is not null").drop("n"), "key")
+    return rows.join(by_shuffle(buckets.where("n > 1 and hub is not null").drop("n")), "key")
 
 
 def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, set``: the hashed shingles of each line in ``ids``."""
     # The text of a line is taken from its first document only, so copies do not pile up.
-    homes = ids.join(signed.select("id", F.col("first").alias("doc_id")), "id")
+    homes = ids.join(by_shuffle(signed.select("id", F.col("first").alias("doc_id"))), "id")
     wanted = homes.groupBy("doc_id").agg(F.collect_list("id").alias("wanted"))
     lines = F.array_distinct(F.split(F.lower("text"), "\n", -1))
-    held, few = docs.join(wanted, "doc_id"), F.size("wanted") <= SEARCHED
+    held, few = docs.join(by_shuffle(wanted), "doc_id"), F.size("wanted") <= SEARCHED
     searched = F.filter(lines, lambda line: F.array_contains("wanted", F.xxhash64(line)))
     found = held.where(few).select(F.explode(searched).alias("line")).select("line", F.xxhash64("line").alias("id"))
     # Searching a long list for each of many lines would take the square of their number.
     many = held.where(~few).select("doc_id", F.explode(lines).alias("line")).withColumn("id", F.xxhash64("line"))
-    found = found.union(many.join(homes, ["doc_id", "id"]).select("line", "id"))
+    found = found.union(many.join(by_shuffle(homes), ["doc_id", "id"]).select("line", "id"))
     return found.select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.hash(s))).alias("set"))
 
 
@@ -119,7 +121,7 @@ def _compare_all(members: DataFrame, similarity: float) -> DataFrame:
     differ = reduce(Column.__add__, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"my_{name}"))) for name in bits))
     near = (F.col("my_root") != F.col("root")) & (~F.col("open") | (F.col("my_id") < F.col("id"))) & (
         differ <= allowed * (F.col("my_size") + F.col("size"))) & _alike(F.col("my_set"), F.col("set"), similarity)
-    return asking.join(dealt, ["key", "part"]).where(near).select(F.col("my_root").alias("a"), F.col("root").alias("b")).distinct()
+    return asking.join(by_shuffle(dealt), ["key", "part"]).where(near).select(F.col("my_root").alias("a"), F.col("root").alias("b")).distinct()
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -127,10 +129,10 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     if links.isEmpty():
         return groups
     for end in "ab":
-        links = links.join(groups.toDF(end, f"{end}_root"), end, "left").withColumn(end, F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
+        links = links.join(by_shuffle(groups.toDF(end, f"{end}_root")), end, "left").withColumn(end, F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
     joined = stored(connected_components(links).toDF("root", "above"), "line-merges")
-    moved = groups.join(joined, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
-    return stored(moved.union(joined.toDF("id", "root").join(groups, "id", "left_anti")), "line-groups")
+    moved = groups.join(by_shuffle(joined), "root", "left").select("id", F.coalesce("above", "root").alias("root"))
+    return stored(moved.union(joined.toDF("id", "root").join(by_shuffle(groups), "id", "left_anti")), "line-groups")
 
 
 def near_groups(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -153,14 +155,14 @@ def group_alike(keyed: DataFrame, find_sets: Callable[[DataFrame], DataFrame], s
     for level in range(SPLITS + 1):
         near = _alike(F.col("set"), F.col("hub_set"), similarity)
         # Open lines are those that may still be near others of their bucket without being linked to them.
-        judged = stored(seated.where("id != hub").join(sets, "id").join(sets.toDF("hub", "hub_set"), "hub").select(
+        judged = stored(seated.where("id != hub").join(by_shuffle(sets), "id").join(by_shuffle(sets.toDF("hub", "hub_set")), "hub").select(
             "key", "id", "weight", "hub", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
         links = judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         groups = _merged(groups, links) if groups else stored(connected_components(links).toDF("id", "root"), "line-groups")
-        grouped = judged.select("key", "id", "weight", "open", "set").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        grouped = judged.select("key", "id", "weight", "open", "set").join(by_shuffle(groups), "id", "left").withColumn("root", F.coalesce("root", "id"))
         sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"),
                                            (F.min("root") < F.max("root")).alias("several")).where("several and n_open > 0").drop("several")
-        left = grouped.join(sizes, "key")
+        left = grouped.join(by_shuffle(sizes), "key")
         crowded = F.lit(level < SPLITS) & (F.col("n") * F.col("n_open") > CROWD)
         groups = _merged(groups, stored(_compare_all(left.where(~crowded), similarity), "line-links"))
         if level == SPLITS or sizes.where(crowded).isEmpty():
@@ -183,14 +185,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = lines_of(docs)
     signed = stored(signatures(lines), "line-signatures")
     groups = near_groups(docs, signed, similarity).toDF("node", "root")
-    members = groups.join(signed.select(F.col("id").alias("node"), "first"), "node")
+    members = groups.join(by_shuffle(signed.select(F.col("id").alias("node"), "first")), "node")
     kept = members.groupBy("root").agg(F.min(F.struct("first", "node")).alias("kept"))
-    losers = members.join(kept, "root").where("node != kept.node").select(F.col("node").alias("id"), F.lit(True).alias("loser"))
+    losers = members.join(by_shuffle(kept), "root").where("node != kept.node").select(F.col("node").alias("id"), F.lit(True).alias("loser"))
     # Where each repeated line stays; null where a near-equal one stays instead.
-    home = signed.select("id", "first", "last").join(losers, "id", "left").where("loser or first < last").select(
+    home = signed.select("id", "first", "last").join(by_shuffle(losers), "id", "left").where("loser or first < last").select(
         "id", F.when(F.col("loser").isNull(), F.col("first")).alias("home"))
     placed = lines.select("doc_id", "line_no", "id")
-    elsewhere = placed.join(home, "id").where(~F.col("doc_id").eqNullSafe(F.col("home"))).select("doc_id", "line_no", "id")
+    elsewhere = placed.join(by_shuffle(home), "id").where(~F.col("doc_id").eqNullSafe(F.col("home"))).select("doc_id", "line_no", "id")
     # Only documents that repeat a line of their own need their lines in order.
     own = F.split(F.lower("text"), "\n", -1)
     refrains = lines_of(docs.where(F.size(F.array_distinct(own)) < F.size(own))).select("doc_id", "line_no", "id")
@@ -210,7 +212,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     # As the element of an array the lines are split once, not again for every line.
     joined = F.transform(F.array(lines), lambda all_: F.array_join(F.transform(left, lambda i: all_[i]), "\n"))[0]
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(joined)
-    out = docs.join(gone, "doc_id", "left").withColumn("text", text)
+    out = docs.join(by_shuffle(gone), "doc_id", "left").withColumn("text", text)
     return out.where(F.col(name).isNull() | F.col("text").rlike(NOT_BLANK)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
@@ -220,5 +222,5 @@ def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     lines = docs.select("doc_id", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    return lines.join(gone, "doc_id", "left").select(
+    return lines.join(by_shuffle(gone), "doc_id", "left").select(
         "doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import stored
 from repolens.session import ship_package
+from repolens.sinks.tables import stored
 
 SCALE = 256
 POSITIVES = NEGATIVES = 5

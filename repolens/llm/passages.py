@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.llm.line_dedup import group_alike
-from repolens.llm.texts import Words, byte_view, mix, read_documents, separators, small_batches, stored, windows
+from repolens.llm.texts import Words, byte_view, mix, read_documents, separators, small_batches, windows
 from repolens.session import ship_package, work_dir
+from repolens.sinks.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

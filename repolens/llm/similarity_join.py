@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.texts import (
-    Words, band_keys, byte_view, mix, read_documents, separators, shingle_sets, small_batches, stored)
+    Words, band_keys, byte_view, mix, read_documents, separators, shingle_sets, small_batches)
 from repolens.operators.graph import connected_components
 from repolens.session import ship_package, work_dir
+from repolens.sinks.tables import stored
 
 BANDS, ROWS = 20, 5
 SHINGLE_WORDS, PERCENT = 3, 90

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import byte_view, mix, read_documents, small_batches, stored
+from repolens.llm.texts import byte_view, mix, read_documents, small_batches
 from repolens.session import ship_package, work_dir
+from repolens.sinks.tables import stored
 
 LENGTH = 200
 GRAM = 48

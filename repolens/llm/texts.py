@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.session import run_dir
 from repolens.sources.tables import read_table
 
 _M1 = np.uint64(0xFF51AFD7ED558CCD)
@@ -146,10 +145,3 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
             lowest = np.minimum.reduceat(tokens * factors[b * rows + r], starts)
             keys[:, b] = mix(keys[:, b] + lowest + np.uint64(b))
     return keys.view(np.int64)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table in the shared work folder and read back, which cuts its lineage."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,8 +3,11 @@
 Implements the alternating large-star / small-star algorithm of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each
 round is a few grouped minimums and joins; the number of rounds grows
-logarithmically with the graph size. Edges are checkpointed every round to
+logarithmically with the graph size. Edges are written every round to
 cut the lineage, so a lost executor only recomputes one round.
+
+Between rounds every edge leads from a larger node ``a`` to a smaller one ``b``,
+once, so that a round needs few shuffles and the driver keeps little about each.
 """
 
 from __future__ import annotations
@@ -12,26 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+from repolens.operators.joins import by_shuffle
+from repolens.sinks.tables import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    nbr = _both_ways(edges)
-    low = nbr.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    # Every larger neighbour of a node is re-attached to the node's minimum.
-    return (nbr.where(F.col("b") > F.col("a")).join(low, "a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    """Every larger neighbour of a node, attached to the smallest of the node and its neighbours."""
+    ends = edges.select(F.col("b").alias("b"), F.col("b").alias("m")).union(edges.select(F.col("a").alias("b"), F.col("b").alias("m")))
+    low = ends.groupBy("b").agg(F.min("m").alias("m"))
+    return edges.join(by_shuffle(low), "b").select("a", F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    directed = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    low = directed.groupBy("a").agg(F.min("b").alias("m"))
-    joined = directed.join(low, "a")
-    moved = joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = low.select("a", F.col("m").alias("b"))
-    return moved.union(own).distinct()
+    """Every node's smaller neighbours and the node itself, attached to the smallest of them."""
+    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(by_shuffle(low), "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(low.toDF("a", "b")).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, whatever their order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -40,17 +44,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` (same type, comparable). Returns
     ``node, root``; a root maps to itself.
     """
-    current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    current = stored(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    before = _digest(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # One job: an edge present on only one side means the round changed something.
-        diff = nxt.withColumn("_new", F.lit(True)).join(
-            current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
-        )
-        changed = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if not before[0]:
+            break
+        current = stored(_small_star(_large_star(current)), "edges")
+        after = _digest(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     nodes = current.select(F.col("a").alias("node"), F.col("b").alias("root"))

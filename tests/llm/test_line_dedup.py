@@ -95,3 +95,11 @@ def test_long_documents_look_lines_up_by_join(spark, monkeypatch):
     plain = sorted(line_dedup.repeated_lines(docs).select("doc_id", "line_no").collect())
     monkeypatch.setattr(line_dedup, "SEARCHED", 0)
     assert sorted(line_dedup.repeated_lines(docs).select("doc_id", "line_no").collect()) == plain
+
+
+def test_no_table_that_grows_with_the_lines_is_sent_to_every_executor(spark):
+    # Made-up lines: near copies, exact copies and others.
+    text = "the quick brown fox jumps over the lazy dog near the river bank"
+    docs = spark.createDataFrame([(i, f"{text} {i % 7}\n{text}\nline {i}") for i in range(40)], "doc_id long, text string")
+    plan = line_dedup.repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
