@@ -94,7 +94,9 @@ def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
     shared = F.size(F.array_intersect(a, b))
-    return shared >= similarity * (F.size(a) + F.size(b) - shared)
+    # Sets of too different sizes cannot be alike; comparing sizes first saves most intersections.
+    return (F.least(F.size(a), F.size(b)) >= similarity * F.greatest(F.size(a), F.size(b))) & (
+        shared >= similarity * (F.size(a) + F.size(b) - shared))
 
 
 def _bits(hashes: Column, word: int) -> Column:
