@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from repolens.functions.frames import valid_records
 from repolens.functions.time import DEFAULT_AS_OF, last_hours
-from repolens.plans.languages import top_k_per_group
 from repolens.schemas import COMMIT, LANGUAGE, QUESTION_NAMES
 from repolens.session import use_utc, work_dir
 from repolens.sources.topics import read_topic
@@ -155,72 +154,89 @@ def _ok(df: DataFrame, rank, subject, value) -> DataFrame:
     )
 
 
-def dated_points(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct (keys, date) points with ``prev``, the key's previous date.
+def presence_changes(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFrame:
+    """``hours, *groups, at, delta``: how each group's number of distinct commits changes with the end of a period.
 
-    A key (for example a commit hash) has at least one date in ``[lo, hi]``
-    exactly when one of its points there has ``prev`` null or below ``lo``,
-    and then exactly one such point exists. Counting those points counts
-    distinct keys in any period without a distinct over the period's rows.
+    A period of some length holds a commit while it ends between the commit's date and that length later.
+    Overlapping stays of one commit are one. There are two changes at most per point and length
+    that is asked for, however many requests there are.
     """
-    pts = rows.select(*keys, "date").where(F.col("date").isNotNull()).distinct()
-    return pts.withColumn("prev", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")))
-
-
-def day_span(rows: DataFrame) -> tuple[int, int] | None:
-    """First and last UTC day holding a commit row (two numbers, one job)."""
-    lo, hi = rows.agg(F.min("date"), F.max("date")).first()
-    if lo is None:
-        return None
-    return lo // 86400, hi // 86400
-
-
-# A day's points are dealt over so many keys, so that a day that most requests
-# ask about fills several tasks.
-DAY_BUCKETS = 8
-
-
-def period_days(reqs: DataFrame, span: tuple[int, int]) -> DataFrame:
-    """Each distinct period of the requests with every day of ``span`` that it touches."""
-    periods = reqs.select("hours", "as_of").distinct().withColumn(
-        "lo", F.col("as_of") - F.col("hours").cast("bigint") * 3600)
-    first = F.greatest(F.floor(F.col("lo") / 86400), F.lit(span[0]))
-    last = F.least(F.floor(F.col("as_of") / 86400), F.lit(span[1]))
-    return periods.where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
+    lengths = reqs.select(F.col("hours"), (F.col("hours").cast("bigint") * 3600).alias("length")).distinct()
+    keys = Window.partitionBy(*groups, "commit").orderBy("date")
+    points = rows.select(*groups, "commit", "date").distinct().select(
+        *groups, "date", F.lag("date").over(keys).alias("prev"), F.lead("date").over(keys).alias("next"))
+    near = points.crossJoin(F.broadcast(lengths))
+    comes = F.col("prev").isNull() | (F.col("prev") < F.col("date") - F.col("length"))
+    goes = F.col("next").isNull() | (F.col("next") - F.col("length") > F.col("date"))
+    changes = near.select("hours", *groups, F.explode(F.array(
+        F.struct(F.col("date").alias("at"), comes.cast("int").alias("delta")),
+        F.struct((F.col("date") + F.col("length") + 1).alias("at"), (-goes.cast("int")).alias("delta")))).alias("c"))
+    return changes.select("hours", *groups, "c.at", "c.delta").where("delta != 0").groupBy("hours", *groups, "at").agg(
+        F.sum("delta").alias("delta")).where("delta != 0")
+
+
+def asked_rows(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Only the rows between the start of the first period of ``reqs`` and the end of the last (two numbers, one job)."""
+    first, last = reqs.agg(F.min(F.col("as_of") - F.col("hours").cast("bigint") * 3600), F.max("as_of")).first()
+    return rows.where(F.lit(False) if first is None else F.col("date").between(first, last))
+
+
+def period_counts(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFrame:
+    """``request_id, *groups, n``: the distinct commits of each group in each request's period, if any.
+
+    A count is the sum of all changes up to the period's end: those of earlier days as one
+    number a day, those of the same day by a running sum.
+    """
+    changes = presence_changes(reqs, rows, groups)
+    asked = reqs.select("hours", F.col("as_of").alias("at")).distinct()
+    if groups:
+        asked = asked.join(changes.select("hours", *groups).distinct(), "hours")
+    steps = changes.withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumn("delta", F.lit(0).cast("bigint")).withColumn("asked", F.lit(True))).withColumn("day", F.floor(F.col("at") / 86400))
+    key = ["hours", *groups]
+    until = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy(*key, "day").agg(F.sum("delta").alias("delta")).select(
+        *key, "day", F.coalesce(F.sum("delta").over(until), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy(*key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    today = steps.withColumn("today", F.sum("delta").over(within)).where("asked")
+    counts = today.join(days, [*key, "day"]).select(
+        "hours", F.col("at").alias("as_of"), *groups, (F.col("earlier") + F.col("today")).alias("n")).where("n > 0")
+    return reqs.select("request_id", "hours", "as_of").join(counts, ["hours", "as_of"]).drop("hours", "as_of")
 
 
-def asked_rows(reqs: DataFrame, rows: DataFrame, span: tuple[int, int] | None) -> DataFrame:
-    """Only the rows of days that some request touches."""
-    if span is None:
-        return rows
-    days = period_days(reqs, span).select("day").distinct()
-    return rows.withColumn("day", F.floor(F.col("date") / 86400)).join(days, "day", "left_semi").drop("day")
+# Time is cut into spans of this part of a period's length, and these again into parts.
+SPANS, PARTS = 4, 64
 
 
-def period_counts(reqs: DataFrame, points: DataFrame, groups: list[str],
-                  span: tuple[int, int] | None) -> DataFrame:
-    """Per request and group, the distinct keys of ``points`` (built by
-    :func:`dated_points` over groups + commit) inside the request's period.
+def busiest_in_period(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``request_id, repo_name, n``: the repository with the most distinct commits in each request's period.
 
-    Each distinct period is answered once: a range join on the UTC day and a
-    hash bucket, whose counts are combined map-side. ``span`` is
-    :func:`day_span` of the rows (None when there are none).
+    Between two changes a repository's count stays the same. In each span of time the best count that
+    lasts all through it rules out most of those that hold for a part of it; only the
+    rest are compared at the time asked for.
     """
-    if span is None:
-        return reqs.select("request_id", *[F.lit(None).cast("string").alias(g) for g in groups]).where(
-            F.lit(False)
-        ).withColumn("n", F.lit(0).cast("bigint"))
-    spread = period_days(reqs, span).withColumn(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(DAY_BUCKETS - 1).cast("bigint"))))
-    keyed = points.withColumn("day", F.floor(F.col("date") / 86400)).withColumn(
-        "bucket", F.pmod(F.xxhash64("commit"), F.lit(DAY_BUCKETS)))
-    first = (
-        spread.join(keyed, ["day", "bucket"])
-        .where(F.col("date").between(F.col("lo"), F.col("as_of")))
-        .where(F.col("prev").isNull() | (F.col("prev") < F.col("lo")))
-    )
-    counts = first.groupBy("hours", "as_of", *groups).agg(F.count("*").alias("n"))
-    return reqs.select("request_id", "hours", "as_of").join(counts, ["hours", "as_of"]).drop("hours", "as_of")
+    steps = Window.partitionBy("hours", "repo_name").orderBy("at")
+    width = (F.col("hours").cast("bigint") * 3600 / SPANS).cast("bigint")
+    counts = presence_changes(reqs, rows, ["repo_name"]).select(
+        "hours", "at", F.lead("at").over(steps).alias("until"), F.struct(
+            (-F.sum("delta").over(steps)).alias("minus_n"), F.col("repo_name")).alias("best")).where("best.minus_n < 0")
+    spread = counts.withColumn("width", width).withColumn("span", F.explode(F.sequence(
+        F.floor(F.col("at") / F.col("width")), F.floor((F.col("until") - 1) / F.col("width")))))
+    whole = (F.col("at") <= F.col("span") * F.col("width")) & (F.col("until") >= (F.col("span") + 1) * F.col("width"))
+    lasting = spread.where(whole).groupBy("hours", "span").agg(F.min("best").alias("lasting"))
+    brief = spread.where(~whole).join(lasting, ["hours", "span"], "left").where("lasting is null or best < lasting")
+    part = F.greatest(F.floor(F.col("width") / PARTS), F.lit(1))
+    brief = brief.select("hours", "at", "until", "best", F.explode(F.sequence(
+        F.floor(F.greatest("at", F.col("span") * F.col("width")) / part),
+        F.floor((F.least("until", (F.col("span") + 1) * F.col("width")) - 1) / part))).alias("part")).distinct()
+    asked = reqs.select("hours", "as_of").distinct().withColumn("width", width)
+    lasts = asked.withColumn("span", F.floor(F.col("as_of") / F.col("width"))).join(lasting, ["hours", "span"]).select(
+        "hours", "as_of", F.col("lasting").alias("best"))
+    passes = asked.withColumn("part", F.floor(F.col("as_of") / part)).join(brief, ["hours", "part"]).where(
+        "at <= as_of and as_of < until").select("hours", "as_of", "best")
+    found = lasts.union(passes).groupBy("hours", "as_of").agg(F.min("best").alias("best"))
+    return reqs.select("request_id", "hours", "as_of").join(found, ["hours", "as_of"]).select(
+        "request_id", "best.repo_name", (-F.col("best.minus_n")).alias("n"))
 
 
 def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
@@ -246,20 +262,18 @@ def answer(requests: DataFrame, rows: DataFrame, langs: DataFrame) -> DataFrame:
 
     # commits_in_last_hours
     q1 = of("commits_in_last_hours")
-    span = day_span(rows)
-    q1_counts = period_counts(q1, dated_points(asked_rows(q1, rows, span), ["commit"]), [], span)
+    q1_counts = period_counts(q1, asked_rows(q1, rows), [])
     a1 = _ok(q1.join(q1_counts, "request_id", "left"), F.lit(1), F.lit(None), F.coalesce("n", F.lit(0)))
 
     # most_active_repo
     q5 = of("most_active_repo")
-    per_repo = period_counts(q5, dated_points(asked_rows(q5, rows, span), ["repo_name", "commit"]), ["repo_name"], span)
-    best = top_k_per_group(per_repo, "request_id", [F.desc("n"), F.asc("repo_name")], 1)
+    best = busiest_in_period(q5, asked_rows(q5, rows))
     a5 = _ok(best, F.lit(1), F.col("repo_name"), F.col("n"))
 
     # top_languages: a commit counts once per language of its repositories
     q3 = of("top_languages")
-    lang_rows = asked_rows(q3, rows, span).select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
-    per_lang = period_counts(q3, dated_points(lang_rows, ["language", "commit"]), ["language"], span)
+    lang_rows = asked_rows(q3, rows).select("repo_name", "commit", "date").join(repo_language_set(langs), "repo_name")
+    per_lang = period_counts(q3, lang_rows, ["language"])
     # A request's languages are few, so one window per request is small.
     w_lang = Window.partitionBy("request_id").orderBy(F.desc("n"), F.asc("language"))
     ranked = (

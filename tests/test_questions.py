@@ -124,3 +124,33 @@ def test_landed_answers_equal_topic_answers(spark, sf001):
     landed = sorted(tuple(r) for r in Q.landed_answer_questions(spark, sf001).collect())
     direct = sorted(tuple(r) for r in Q.answer_questions(spark, sf001).collect())
     assert landed == direct
+
+
+def _random_rows(spark):
+    """Made-up commits: replays at other times, a busy repository and a quiet stretch."""
+    import random
+
+    rng = random.Random(5)
+    data = [(f"r{min(rng.randrange(12), rng.randrange(12))}", f"c{rng.randrange(400)}", "u", rng.choice((0, 60)) * 3600 + rng.randrange(40 * 3600))
+            for _ in range(900)]
+    return data, spark.createDataFrame(data, "repo_name string, commit string, author string, date bigint")
+
+
+def test_period_answers_with_overlapping_stays(spark):
+    from tests import brute
+
+    data, rows = _random_rows(spark)
+    asked = [(i, (1, 2, 7, 30)[i % 4], i * 1217) for i in range(300)]
+    reqs = spark.createDataFrame(asked, "request_id bigint, hours int, as_of bigint")
+    counts = {r.request_id: r.n for r in Q.period_counts(reqs, Q.asked_rows(reqs, rows), []).collect()}
+    best = {r.request_id: (r.repo_name, r.n) for r in Q.busiest_in_period(reqs, Q.asked_rows(reqs, rows)).collect()}
+    for i, hours, as_of in asked:
+        assert counts.get(i, 0) == brute.commits_in_last_hours(data, hours, as_of)
+        assert ([best[i]] if i in best else []) == brute.most_active_repo(data, hours, as_of)
+
+
+def test_work_does_not_grow_with_the_number_of_requests(spark):
+    _, rows = _random_rows(spark)
+    few, many = (spark.range(n).selectExpr("id AS request_id", "24 AS hours", "100000 + id AS as_of") for n in (1, 5000))
+    n = Q.presence_changes(few, rows, ["repo_name"]).count()
+    assert Q.presence_changes(many, rows, ["repo_name"]).count() == n <= 2 * rows.count()
