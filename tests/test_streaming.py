@@ -82,6 +82,13 @@ def test_land_topic_parquet_file_sizes(spark, sf001, commits):
     assert files.count() >= got.count() / 3
 
 
+def test_small_files_have_no_files_beside_them(spark, sf001, tmp_path):
+    P.land_topic_parquet(spark, sf001, folder=str(tmp_path), database=f"single_{tmp_path.name.replace('-', '_')}")
+    landed = [path for path in (tmp_path / "topic-parquet" / "topics" / "commits").rglob("*") if path.is_file()]
+    assert any(path.suffix == ".parquet" for path in landed)
+    assert not [path for path in landed if path.name.startswith(".part-")]
+
+
 def test_land_topic_avro(spark, sf001):
     got = P.land_topic_avro(spark, sf001)
     want = batch_decoded(spark, sf001, "languages", LANGUAGE).where("error is null")
