@@ -9,13 +9,14 @@ inflate them. The period of a question is ``[as_of - 3600 * hours, as_of]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.frames import valid_records
 from repolens.functions.time import DEFAULT_AS_OF, last_hours
 from repolens.schemas import COMMIT, LANGUAGE, QUESTION_NAMES
 from repolens.session import use_utc, work_dir
+from repolens.sinks.tables import stored
 from repolens.sources.topics import read_topic
 
 
@@ -154,6 +155,18 @@ def _ok(df: DataFrame, rank, subject, value) -> DataFrame:
     )
 
 
+# The time in which periods end is cut into slots: their number is a power of two, which
+# bounds what every task is sent and what it holds, however many requests there are.
+LEVELS = 12
+SLOTS = 1 << LEVELS
+
+
+def asked_rows(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Only the rows between the start of the first period of ``reqs`` and the end of the last (two numbers, one job)."""
+    first, last = reqs.agg(F.min(F.col("as_of") - F.col("hours").cast("bigint") * 3600), F.max("as_of")).first()
+    return rows.where(F.lit(False) if first is None else F.col("date").between(first, last))
+
+
 def presence_changes(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFrame:
     """``hours, *groups, at, delta``: how each group's number of distinct commits changes with the end of a period.
 
@@ -171,14 +184,45 @@ def presence_changes(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> Dat
     changes = near.select("hours", *groups, F.explode(F.array(
         F.struct(F.col("date").alias("at"), comes.cast("int").alias("delta")),
         F.struct((F.col("date") + F.col("length") + 1).alias("at"), (-goes.cast("int")).alias("delta")))).alias("c"))
-    return changes.select("hours", *groups, "c.at", "c.delta").where("delta != 0").groupBy("hours", *groups, "at").agg(
-        F.sum("delta").alias("delta")).where("delta != 0")
+    return changes.select("hours", *groups, "c.at", "c.delta").where("delta != 0")
 
 
-def asked_rows(reqs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Only the rows between the start of the first period of ``reqs`` and the end of the last (two numbers, one job)."""
-    first, last = reqs.agg(F.min(F.col("as_of") - F.col("hours").cast("bigint") * 3600), F.max("as_of")).first()
-    return rows.where(F.lit(False) if first is None else F.col("date").between(first, last))
+class PeriodEnds:
+    """The times at which the periods of ``reqs`` end, in slots of equal length (one small job finds the bounds)."""
+
+    def __init__(self, reqs: DataFrame):
+        first, last = reqs.agg(F.min("as_of"), F.max("as_of")).first()
+        self.reqs, self.first, self.last = reqs, first or 0, last or 0
+        self.width = (self.last - self.first) // SLOTS + 1
+
+    def slot(self, at: str) -> Column:
+        """The slot of a time; all times before the first end are in slot 0."""
+        return F.greatest(F.floor((F.col(at) - self.first) / self.width), F.lit(0).cast("bigint"))
+
+    def slots(self) -> DataFrame:
+        """``hours, slot, low, high, later``: the first and last end in a slot, and the first one after it.
+
+        A slot without any has the next one as ``low`` and ``high``.
+        """
+        held = self.reqs.groupBy("hours", self.slot("as_of").alias("slot")).agg(F.min("as_of").alias("low"), F.max("as_of").alias("high"))
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(SLOTS - 1).cast("bigint"))
+        every = self.reqs.select("hours").distinct().select("hours", F.explode(numbers).alias("slot"))
+        after = Window.partitionBy("hours").orderBy("slot").rowsBetween(1, Window.unboundedFollowing)
+        return every.join(held, ["hours", "slot"], "left").withColumn("later", F.min("low").over(after)).select(
+            "hours", "slot", F.coalesce("low", "later").alias("low"), F.coalesce("high", "later").alias("high"), "later").where("low is not null")
+
+    def changes(self, rows: DataFrame, groups: list[str]) -> DataFrame:
+        """``hours, *groups, at, inner, delta``: the presence changes, moved to where they first show.
+
+        That is the next end of a period. Changes that meet there are summed before they are shuffled.
+        Only between the first and the last end in one slot does a change keep its own time (``inner``).
+        """
+        changes = presence_changes(self.reqs, rows, groups).where(F.col("at") <= self.last)
+        placed = changes.withColumn("slot", self.slot("at")).join(F.broadcast(self.slots()), ["hours", "slot"])
+        inner = (F.col("at") > F.col("low")) & (F.col("at") <= F.col("high"))
+        moved = F.when(inner, F.col("at")).when(F.col("at") <= F.col("low"), F.col("low")).otherwise(F.col("later"))
+        return placed.select("hours", *groups, moved.alias("at"), inner.alias("inner"), "delta").where("at is not null").groupBy(
+            "hours", *groups, "at", "inner").agg(F.sum("delta").alias("delta")).where("delta != 0")
 
 
 def period_counts(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFrame:
@@ -187,7 +231,8 @@ def period_counts(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFr
     A count is the sum of all changes up to the period's end: those of earlier days as one
     number a day, those of the same day by a running sum.
     """
-    changes = presence_changes(reqs, rows, groups)
+    # Read several times below, and small: at most one row per group and end of a period, or nearly so.
+    changes = stored(PeriodEnds(reqs).changes(rows, groups).drop("inner"), "count-changes")
     asked = reqs.select("hours", F.col("as_of").alias("at")).distinct()
     if groups:
         asked = asked.join(changes.select("hours", *groups).distinct(), "hours")
@@ -204,37 +249,44 @@ def period_counts(reqs: DataFrame, rows: DataFrame, groups: list[str]) -> DataFr
     return reqs.select("request_id", "hours", "as_of").join(counts, ["hours", "as_of"]).drop("hours", "as_of")
 
 
-# Time is cut into spans of this part of a period's length, and these again into parts.
-SPANS, PARTS = 4, 64
+def _shifted(value: Column, by: Column) -> Column:
+    return F.call_function("shiftright", value, by)
 
 
 def busiest_in_period(reqs: DataFrame, rows: DataFrame) -> DataFrame:
     """``request_id, repo_name, n``: the repository with the most distinct commits in each request's period.
 
-    Between two changes a repository's count stays the same. In each span of time the best count that
-    lasts all through it rules out most of those that hold for a part of it; only the
-    rest are compared at the time asked for.
+    Between two changes a repository's count stays the same. The slots that it lasts through are
+    put together from blocks of 1, 2, 4 and more slots, and each block keeps only its best count. A
+    period's end looks into the blocks around it, and at counts that change within its slot.
     """
+    ends = PeriodEnds(reqs)
     steps = Window.partitionBy("hours", "repo_name").orderBy("at")
-    width = (F.col("hours").cast("bigint") * 3600 / SPANS).cast("bigint")
-    counts = presence_changes(reqs, rows, ["repo_name"]).select(
-        "hours", "at", F.lead("at").over(steps).alias("until"), F.struct(
-            (-F.sum("delta").over(steps)).alias("minus_n"), F.col("repo_name")).alias("best")).where("best.minus_n < 0")
-    spread = counts.withColumn("width", width).withColumn("span", F.explode(F.sequence(
-        F.floor(F.col("at") / F.col("width")), F.floor((F.col("until") - 1) / F.col("width")))))
-    whole = (F.col("at") <= F.col("span") * F.col("width")) & (F.col("until") >= (F.col("span") + 1) * F.col("width"))
-    lasting = spread.where(whole).groupBy("hours", "span").agg(F.min("best").alias("lasting"))
-    brief = spread.where(~whole).join(lasting, ["hours", "span"], "left").where("lasting is null or best < lasting")
-    part = F.greatest(F.floor(F.col("width") / PARTS), F.lit(1))
-    brief = brief.select("hours", "at", "until", "best", F.explode(F.sequence(
-        F.floor(F.greatest("at", F.col("span") * F.col("width")) / part),
-        F.floor((F.least("until", (F.col("span") + 1) * F.col("width")) - 1) / part))).alias("part")).distinct()
-    asked = reqs.select("hours", "as_of").distinct().withColumn("width", width)
-    lasts = asked.withColumn("span", F.floor(F.col("as_of") / F.col("width"))).join(lasting, ["hours", "span"]).select(
-        "hours", "as_of", F.col("lasting").alias("best"))
-    passes = asked.withColumn("part", F.floor(F.col("as_of") / part)).join(brief, ["hours", "part"]).where(
-        "at <= as_of and as_of < until").select("hours", "as_of", "best")
-    found = lasts.union(passes).groupBy("hours", "as_of").agg(F.min("best").alias("best"))
+    counts = ends.changes(rows, ["repo_name"]).select(
+        "hours", "at", "inner", F.lead("at").over(steps).alias("until"), F.coalesce(F.lead("inner").over(steps), F.lit(False)).alias("until_inner"),
+        F.struct((-F.sum("delta").over(steps)).alias("minus_n"), F.col("repo_name")).alias("best")).where("best.minus_n < 0")
+    begin, end = F.col("begin"), F.col("end")
+    lasting = counts.withColumn("begin", ends.slot("at") + F.col("inner").cast("int")).withColumn(
+        "end", F.coalesce(F.when(F.col("until").isNotNull(), ends.slot("until")), F.lit(SLOTS)))
+    never = F.lit(None).cast("bigint")
+
+    def block(level: Column, number: Column, at: Column = never, until: Column = never) -> Column:
+        return F.struct(level.cast("int").alias("level"), number.cast("bigint").alias("block"), at.alias("at"), until.alias("until"))
+
+    def ends_of(level: Column) -> Column:
+        left, right = -_shifted(-begin, level), _shifted(end, level)
+        return F.array(F.when((left < right) & (left % 2 == 1), block(level, left)),
+                       F.when((left < right) & (right % 2 == 1), block(level, right - 1)))
+
+    blocks = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), ends_of))
+    partly = F.array(F.when(F.col("inner"), block(F.lit(-1), ends.slot("at"), F.col("at"), F.col("until"))),
+                     F.when(F.col("until_inner"), block(F.lit(-1), end, F.col("at"), F.col("until"))))
+    best = lasting.select("hours", "best", F.explode(F.array_compact(F.concat(blocks, partly))).alias("b")).groupBy(
+        "hours", "b.level", "b.block", "b.at", "b.until").agg(F.min("best").alias("best"))
+    asked = reqs.select("hours", "as_of").distinct().select("hours", "as_of", ends.slot("as_of").alias("slot"), F.explode(
+        F.sequence(F.lit(-1), F.lit(LEVELS))).alias("level")).withColumn("block", _shifted(F.col("slot"), F.greatest("level", F.lit(0))))
+    found = asked.join(best, ["hours", "level", "block"]).where(
+        "(at is null or at <= as_of) and (until is null or as_of < until)").groupBy("hours", "as_of").agg(F.min("best").alias("best"))
     return reqs.select("request_id", "hours", "as_of").join(found, ["hours", "as_of"]).select(
         "request_id", "best.repo_name", (-F.col("best.minus_n")).alias("n"))
 

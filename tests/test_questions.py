@@ -154,3 +154,26 @@ def test_work_does_not_grow_with_the_number_of_requests(spark):
     few, many = (spark.range(n).selectExpr("id AS request_id", "24 AS hours", "100000 + id AS as_of") for n in (1, 5000))
     n = Q.presence_changes(few, rows, ["repo_name"]).count()
     assert Q.presence_changes(many, rows, ["repo_name"]).count() == n <= 2 * rows.count()
+
+
+def test_changes_between_period_ends_are_summed(spark):
+    _, rows = _random_rows(spark)
+    few, many = (spark.range(n).selectExpr("id AS request_id", "24 AS hours", f"100000 + id * {step} AS as_of") for n, step in ((3, 20000), (9000, 7)))
+    assert Q.PeriodEnds(few).changes(rows, []).count() <= 3
+    # With several ends in one slot too, no more rows than changes.
+    assert Q.PeriodEnds(many).changes(rows, []).count() <= Q.presence_changes(many, rows, []).count()
+
+
+def test_period_answers_with_crowded_and_distant_ends(spark):
+    from tests import brute
+
+    data, rows = _random_rows(spark)
+    # One distant end makes the slots long, so that many ends and changes share one.
+    times = [i * 1217 for i in range(120)] + [40_000_000]
+    asked = [(i, (1, 7, 30)[i % 3], at) for i, at in enumerate(times)]
+    reqs = spark.createDataFrame(asked, "request_id bigint, hours int, as_of bigint")
+    counts = {r.request_id: r.n for r in Q.period_counts(reqs, rows, []).collect()}
+    best = {r.request_id: (r.repo_name, r.n) for r in Q.busiest_in_period(reqs, rows).collect()}
+    for i, hours, as_of in asked:
+        assert counts.get(i, 0) == brute.commits_in_last_hours(data, hours, as_of)
+        assert ([best[i]] if i in best else []) == brute.most_active_repo(data, hours, as_of)
