@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repolens.functions.time import iso_weekday, unix_day, utc_date, utc_hour, utc_month_start
 from repolens.plans.common import author_of, dated_commits, repo_rows, source
 from repolens.schemas import INT32_MAX
+from repolens.sinks.tables import stored
 
 # DuckDB expressions shared by the oracle queries below: the UTC day of
 # author seconds and the normalised author (trimmed, NFC, empty as null).
@@ -381,8 +382,10 @@ SELECT CAST(coalesce(n, 0) AS INTEGER) AS n_repos, count(*) AS n_commits FROM c
 """
 
 
-# Members of one block; a pair of blocks is the unit of work when pairs are emitted.
-PAIR_BLOCK = 256
+# Members are dealt into so many buckets, and pairs are counted for each two buckets apart.
+PAIR_BUCKETS = 32
+# Pairs that one task counts, if there are enough buckets: they fit into its memory.
+PAIRS_PER_TASK = 500_000
 
 
 def repo_set_pairs(pairs: DataFrame, group: str, member: str, out_a: str, out_b: str, out_n: str) -> DataFrame:
@@ -390,26 +393,29 @@ def repo_set_pairs(pairs: DataFrame, group: str, member: str, out_a: str, out_b:
 
     Groups with the same member set are first collapsed into one weighted set
     (fork networks repeat the same set for many commits), so each distinct set
-    emits its pairs once. Two order-free hashes and its size name a set, so no
-    task ever holds a whole one. Pairs come from pairs of blocks, which spreads
-    a large set over many tasks.
+    emits its pairs once. Pairs far outnumber members, so members are shuffled
+    instead: all sets send their members of two buckets to the same task, which
+    forms the pairs between them and counts them on the spot.
     """
-    members = pairs.select(group, F.col(member).alias("m")).where(F.col("m").isNotNull()).distinct()
-    name = ["set_a", "set_b", "size"]
-    sets = members.groupBy(group).agg(
-        F.bit_xor(F.xxhash64("m")).alias("set_a"), F.bit_xor(F.xxhash64(F.lit(1), "m")).alias("set_b"),
-        F.count("*").alias("size"))
-    weighted = sets.where("size > 1").groupBy(name).agg(F.count("*").alias("weight"), F.min(group).alias(group))
-    blocks = F.ceil(F.col("size") / PAIR_BLOCK)
-    items = members.join(weighted, group).select(
-        *name, "weight", "m", F.pmod(F.xxhash64("m"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
-    left = items.select(*name, "weight", F.col("block").alias("i"), F.col("other").alias("j"), F.col("m").alias("a"))
-    right = items.select(*name, F.col("other").alias("i"), F.col("block").alias("j"), F.col("m").alias("b"))
-    joined = left.join(right, [*name, "i", "j"]).where(F.col("a") < F.col("b"))
-    return joined.groupBy(F.col("a").alias(out_a), F.col("b").alias(out_b)).agg(
-        F.sum("weight").cast("bigint").alias(out_n)
-    )
+    members = pairs.where(F.col(group).isNotNull() & F.col(member).isNotNull())
+    whole = members.groupBy(group).agg(F.sort_array(F.collect_set(member)).alias("members")).where(F.size("members") > 1)
+    sets = stored(whole.groupBy("members").agg(F.count("*").alias("weight")), "member-sets")
+    size = F.size("members").cast("bigint")
+    n_pairs = sets.agg(F.sum(size * (size - 1))).first()[0] or 0
+    tasks = min(n_pairs // 2 // PAIRS_PER_TASK + 1, PAIR_BUCKETS * (PAIR_BUCKETS + 1) // 2)
+
+    numbered = F.transform("members", lambda m: F.struct(F.pmod(F.xxhash64(m), F.lit(PAIR_BUCKETS)).cast("int").alias("no"), m.alias("m")))
+    filled = sets.select("weight", numbered.alias("numbered")).select("weight", F.transform(
+        F.array_distinct(F.col("numbered.no")), lambda no: F.struct(no.alias("no"), F.transform(
+            F.filter("numbered", lambda e: e["no"] == no), lambda e: e["m"]).alias("names"))).alias("buckets"))
+    two = filled.select("weight", "buckets", F.explode("buckets").alias("p")).select("weight", "p", F.explode("buckets").alias("q"))
+    cells = two.where((F.col("p.no") < F.col("q.no")) | ((F.col("p.no") == F.col("q.no")) & (F.size("p.names") > 1))).select(
+        F.col("p.no").alias("i"), F.col("q.no").alias("j"), "weight", F.col("p.names").alias("left"), F.col("q.names").alias("right"))
+    formed = cells.repartition(tasks, "i", "j").select("i", "j", "weight", "right", F.explode("left").alias("x")).select(
+        "i", "j", "weight", "x", F.explode("right").alias("y")).where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
+    counted = formed.groupBy("i", "j", F.least("x", "y").alias(out_a), F.greatest("x", "y").alias(out_b)).agg(
+        F.sum("weight").cast("bigint").alias(out_n))
+    return counted.select(out_a, out_b, out_n)
 
 
 def shared_repo_pairs(commits: DataFrame) -> DataFrame:

@@ -127,6 +127,15 @@ def test_large_fork_network_gives_every_pair(spark):
     assert [r.n_shared for r in pairs.where("repo_a = 'r0000' and repo_b = 'r0001'").collect()] == [2]
 
 
+def test_pairs_are_counted_where_they_are_formed(spark):
+    rows = spark.createDataFrame([(["b", "a", "c", "a"], "x"), (["c"], "y"), (["a", None], "y"), (["a", "b"], "z"), (["a", "b"], None)],
+                                 "repo_name array<string>, commit string")
+    pairs = shared_repo_pairs(rows)
+    # Members are dealt out once; the pairs, which are far more, are not shuffled again.
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 2), ("a", "c", 2), ("b", "c", 1)]
+
+
 def test_many_requests_for_one_day(spark):
     rows = spark.createDataFrame([("r", f"c{i}", "a", 86400 + i) for i in range(50)] + [("r", "c7", "a", 5)],
                                  "repo_name string, commit string, author string, date bigint")
