@@ -73,7 +73,9 @@ def _seated(rows: DataFrame) -> DataFrame:
 
     Variants of a line differ less from the common one than from each other.
     """
-    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.when(F.col("open"), F.struct("weight", "id")))["id"].alias("hub"))
+    # As one number the order needs no sorting of rows to find each maximum; equal weights go by a part of the id.
+    order = F.shiftleft("weight", 32).bitwiseOR(F.col("id").bitwiseAND(F.lit((1 << 32) - 1)))
+    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.when(F.col("open"), order)).alias("hub"))
     return rows.join(by_shuffle(buckets.where("n > 1 and hub is not null").drop("n")), "key")
 
 
@@ -93,17 +95,20 @@ def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _alike(a: Column, b: Column, similarity: float) -> Column:
-    shared = F.size(F.array_intersect(a, b))
+    # The shared part of the sum of both sizes tells the same as its part of the union, with one intersection.
+    shared = F.size(F.array_intersect(a, b)) + F.lit(1e-6)
     # Sets of too different sizes cannot be alike; comparing sizes first saves most intersections.
     return (F.least(F.size(a), F.size(b)) >= similarity * F.greatest(F.size(a), F.size(b))) & (
-        shared >= similarity * (F.size(a) + F.size(b) - shared))
+        shared >= similarity / (1 + similarity) * (F.size(a) + F.size(b)))
 
 
 def _bits(hashes: Column, word: int) -> Column:
     """One of four 64-bit words of a bitmap with a bit for every hash."""
     mine = F.filter(hashes, lambda h: F.pmod(h, F.lit(4)) == word)
-    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
+    bits = F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 2), F.lit(64)))))
+    # Never null, or joins would first compute the bitmaps of all lines to look for nulls.
+    return F.coalesce(bits, F.lit(0).cast("long"))
 
 
 def _compare_all(members: DataFrame, similarity: float) -> DataFrame:
@@ -158,7 +163,7 @@ def group_alike(keyed: DataFrame, find_sets: Callable[[DataFrame], DataFrame], s
         near = _alike(F.col("set"), F.col("hub_set"), similarity)
         # Open lines are those that may still be near others of their bucket without being linked to them.
         judged = stored(seated.where("id != hub").join(by_shuffle(sets), "id").join(by_shuffle(sets.toDF("hub", "hub_set")), "hub").select(
-            "key", "id", "weight", "hub", "set", near.alias("near"), (F.col("open") & ~near).alias("open")), "line-verdicts")
+            "key", "id", "weight", "hub", "set", "open", near.alias("near")), "line-verdicts").withColumn("open", F.col("open") & ~F.col("near"))
         links = judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         groups = _merged(groups, links) if groups else stored(connected_components(links).toDF("id", "root"), "line-groups")
         grouped = judged.select("key", "id", "weight", "open", "set").join(by_shuffle(groups), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -196,8 +201,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     placed = lines.select("doc_id", "line_no", "id")
     elsewhere = placed.join(by_shuffle(home), "id").where(~F.col("doc_id").eqNullSafe(F.col("home"))).select("doc_id", "line_no", "id")
     # Only documents that repeat a line of their own need their lines in order.
-    own = F.split(F.lower("text"), "\n", -1)
-    refrains = lines_of(docs.where(F.size(F.array_distinct(own)) < F.size(own))).select("doc_id", "line_no", "id")
+    own = F.array(F.split(F.lower("text"), "\n", -1))
+    refrains = lines_of(docs.where(F.transform(own, lambda all_: F.size(F.array_distinct(all_)) < F.size(all_))[0])).select("doc_id", "line_no", "id")
     again = Window.partitionBy("doc_id", "id").orderBy("line_no")
     within = refrains.withColumn("nth", F.row_number().over(again)).where("nth > 1").drop("nth")
     return elsewhere.union(within).distinct()

@@ -103,3 +103,17 @@ def test_no_table_that_grows_with_the_lines_is_sent_to_every_executor(spark):
     docs = spark.createDataFrame([(i, f"{text} {i % 7}\n{text}\nline {i}") for i in range(40)], "doc_id long, text string")
     plan = line_dedup.repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_comparison_computes_nothing_twice(spark):
+    rows = spark.createDataFrame([(1, 7, 2, True), (1, 8, 5, True), (1, 9, 9, False), (2, 7, 2, True), (3, 8, 5, False), (3, 9, 9, False)],
+                                 "key long, id long, weight long, open boolean")
+    seated = line_dedup._seated(rows)
+    # The hub of a bucket is found without sorting all lines.
+    assert "SortAggregate" not in seated._jdf.queryExecution().executedPlan().toString()
+    assert {(r.key, r.id, r.hub) for r in seated.collect()} == {(1, 7, 8), (1, 8, 8), (1, 9, 8)}
+    sets = spark.createDataFrame([(1, 3, i, i, [*range(9), i], True) for i in (20, 21, 22)], "key long, n long, id long, root long, set array<int>, open boolean")
+    links = line_dedup._compare_all(sets, 0.8)
+    assert {tuple(r) for r in links.collect()} == {(20, 21), (20, 22), (21, 22)}
+    # Bitmaps are not computed a second time to look for nulls.
+    assert not any("Filter" in x and "isnotnull(aggregate(" in x for x in links._jdf.queryExecution().optimizedPlan().toString().split("\n"))
