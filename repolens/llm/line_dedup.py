@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.texts import read_documents
 from repolens.operators.graph import connected_components
-from repolens.operators.joins import by_shuffle
+from repolens.operators.joins import by_lookup, by_shuffle
 from repolens.session import work_dir
 from repolens.sinks.tables import stored
 
@@ -46,13 +46,15 @@ _FLIPS = [(0x9E3779B1 * (2 * i + 1)) % (1 << 32) - (1 << 31) for i in range(BAND
 
 
 def shingles(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
+    """All shingles of a line in lower case."""
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), ``line`` and its ``id`` for lines that are not blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("id", F.xxhash64(F.lower("line")))
+def lines_of(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, other ``columns``, ``line_no`` (from 0), ``line`` in lower case and its ``id`` for lines that are not blank."""
+    lines = docs.select("doc_id", *columns, F.posexplode(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n", -1)).alias("line_no", "line"))
+    # Most lines begin with a visible ASCII character; only the others need the slower pattern.
+    return lines.where(F.col("line").between("!", "~") | F.col("line").rlike(NOT_BLANK)).withColumn("id", F.xxhash64("line"))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def _seated(rows: DataFrame) -> DataFrame:
     # As one number the order needs no sorting of rows to find each maximum; equal weights go by a part of the id.
     order = F.shiftleft("weight", 32).bitwiseOR(F.col("id").bitwiseAND(F.lit((1 << 32) - 1)))
     buckets = rows.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.when(F.col("open"), order)).alias("hub"))
-    return rows.join(by_shuffle(buckets.where("n > 1 and hub is not null").drop("n")), "key")
+    return rows.join(by_lookup(buckets.where("n > 1 and hub is not null").drop("n")), "key")
 
 
 def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def _line_sets(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
     homes = ids.join(by_shuffle(signed.select("id", F.col("first").alias("doc_id"))), "id")
     wanted = homes.groupBy("doc_id").agg(F.collect_list("id").alias("wanted"))
     lines = F.array_distinct(F.split(F.lower("text"), "\n", -1))
-    held, few = docs.join(by_shuffle(wanted), "doc_id"), F.size("wanted") <= SEARCHED
+    held, few = docs.join(by_lookup(wanted), "doc_id"), F.size("wanted") <= SEARCHED
     searched = F.filter(lines, lambda line: F.array_contains("wanted", F.xxhash64(line)))
     found = held.where(few).select(F.explode(searched).alias("line")).select("line", F.xxhash64("line").alias("id"))
     # Searching a long list for each of many lines would take the square of their number.
@@ -198,14 +200,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # Where each repeated line stays; null where a near-equal one stays instead.
     home = signed.select("id", "first", "last").join(by_shuffle(losers), "id", "left").where("loser or first < last").select(
         "id", F.when(F.col("loser").isNull(), F.col("first")).alias("home"))
-    placed = lines.select("doc_id", "line_no", "id")
-    elsewhere = placed.join(by_shuffle(home), "id").where(~F.col("doc_id").eqNullSafe(F.col("home"))).select("doc_id", "line_no", "id")
     # Only documents that repeat a line of their own need their lines in order.
     own = F.array(F.split(F.lower("text"), "\n", -1))
-    refrains = lines_of(docs.where(F.transform(own, lambda all_: F.size(F.array_distinct(all_)) < F.size(all_))[0])).select("doc_id", "line_no", "id")
-    again = Window.partitionBy("doc_id", "id").orderBy("line_no")
-    within = refrains.withColumn("nth", F.row_number().over(again)).where("nth > 1").drop("nth")
-    return elsewhere.union(within).distinct()
+    refrain = F.transform(own, lambda all_: F.size(F.array_distinct(all_)) < F.size(all_))[0]
+    placed = lines_of(docs.withColumn("refrain", refrain), "refrain").drop("line")
+    elsewhere = F.col("listed").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("home"))
+    found = placed.join(by_lookup(home.withColumn("listed", F.lit(True))), "id", "left").select(
+        "doc_id", "line_no", "id", "refrain", elsewhere.alias("elsewhere")).where("elsewhere or refrain")
+    again = Window.partitionBy("doc_id", "id", "refrain").orderBy("line_no")
+    return found.withColumn("nth", F.row_number().over(again)).where("elsewhere or nth > 1").select("doc_id", "line_no", "id").distinct()
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -227,7 +230,8 @@ def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how many lines it has, and which of them repeat lines found elsewhere or above."""
     docs = read_documents(spark, root)
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
-    lines = docs.select("doc_id", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = docs.select("doc_id", (breaks + 1).cast("long").alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return lines.join(by_shuffle(gone), "doc_id", "left").select(
         "doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))

@@ -12,3 +12,12 @@ def by_shuffle(df: DataFrame) -> DataFrame:
     if it holds arrays; sent to all executors it would first have to fit into the driver.
     """
     return df.hint("merge")
+
+
+def by_lookup(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals both sides out by key and looks rows of the other side up in it.
+
+    The other side is not sorted, which pays if it is much longer. A partition of ``df`` is held in
+    memory, so it must have few narrow rows, one for each key.
+    """
+    return df.hint("shuffle_hash")

@@ -117,3 +117,12 @@ def test_comparison_computes_nothing_twice(spark):
     assert {tuple(r) for r in links.collect()} == {(20, 21), (20, 22), (21, 22)}
     # Bitmaps are not computed a second time to look for nulls.
     assert not any("Filter" in x and "isnotnull(aggregate(" in x for x in links._jdf.queryExecution().optimizedPlan().toString().split("\n"))
+
+
+def test_documents_are_cut_once_to_list_repeats(spark):
+    # Made-up lines: repeats in the same document, in others, in both, and lines that begin with other than ASCII.
+    texts = ["a b\nÄ c\n \na B\nown\nown", "ä C\nx", None, "own\n　z\n~\nx\nx", "~\n　Z\n  "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    repeated = line_dedup.repeated_lines(docs)
+    assert {(r.doc_id, r.line_no) for r in repeated.collect()} == {(0, 3), (0, 5), (1, 0), (3, 0), (3, 3), (3, 4), (4, 0), (4, 1)}
+    assert repeated._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
